@@ -115,12 +115,12 @@ def merge_customers(stored: DataFrame, folded: DataFrame, now: dt.datetime) -> D
     )
 
 
-def email_losers(merged: DataFrame) -> DataFrame:
-    """Customers that must give up their email: (customer_id, email).
+def ranked_email_holders(merged: DataFrame) -> DataFrame:
+    """Holders of emails that an incoming customer holds, ranked per email:
+    the stored owner first, then the earliest record, then the id.
 
     Only emails held by an incoming customer can collide (stored emails are
-    unique), so just those holders are ranked: the stored owner first, then
-    the earliest record.
+    unique), so only those are ranked. Columns: customer_id, email, _rank.
     """
     held = merged.where(F.col("email").isNotNull())
     candidates = held.where(F.col("incoming")).select("email").distinct()
@@ -128,8 +128,12 @@ def email_losers(merged: DataFrame) -> DataFrame:
     owner = F.col("stored_email").eqNullSafe(F.col("email"))
     w = Window.partitionBy("email").orderBy(owner.desc(), F.col("email_seq").asc_nulls_first(),
                                             F.col("customer_id"))
-    ranked = holders.select("customer_id", "email", F.row_number().over(w).alias("_rank"))
-    return ranked.where(F.col("_rank") > 1).select("customer_id", "email")
+    return holders.select("customer_id", "email", F.row_number().over(w).alias("_rank"))
+
+
+def email_losers(merged: DataFrame) -> DataFrame:
+    """Customers that must give up their email: (customer_id, email)."""
+    return ranked_email_holders(merged).where(F.col("_rank") > 1).select("customer_id", "email")
 
 
 def settle_emails(merged: DataFrame) -> DataFrame:
@@ -175,9 +179,11 @@ def customer_rejects(cleaned: DataFrame, stored: DataFrame, now: dt.datetime) ->
 
 
 def duplicate_emails(stored: DataFrame, records: DataFrame, now: dt.datetime) -> DataFrame:
-    """Emails that more than one customer would hold after the merge, with the holders."""
+    """Emails that more than one customer would hold after the merge: the
+    number of holders, the one that keeps it, and all holders sorted."""
     merged = merge_customers(stored, fold_records(records, stored), now)
-    held = merged.where(F.col("email").isNotNull())
-    return (held.groupBy("email").agg(F.count(F.lit(1)).cast("long").alias("holders"),
-                                      F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
+    return (ranked_email_holders(merged).groupBy("email")
+            .agg(F.count(F.lit(1)).cast("long").alias("holders"),
+                 F.min_by(F.col("customer_id"), F.col("_rank")).alias("owner"),
+                 F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
             .where(F.col("holders") > 1))

@@ -101,16 +101,16 @@ def _first_valid(classified: DataFrame) -> DataFrame:
     return valid.groupBy("order_id").agg(F.min_by(record, F.col("seq")).alias("first"))
 
 
-def insert_new_orders(classified: DataFrame, stored: DataFrame, now: dt.datetime) -> DataFrame:
-    """Rows to append to the activity table: the first valid record of each order
-    id not already stored, typed as the table stores them.
-
-    Later valid records of the same id vanish without a reject.
-    """
+def new_orders(classified: DataFrame, stored: DataFrame, now: dt.datetime,
+               carry: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """:func:`insert_new_orders` plus the ``carry`` columns of the record that
+    was inserted (by default its batch, which the activity table is
+    partitioned by)."""
     stored_ids = stored.select("order_id")
     first = _first_valid(classified).join(stored_ids, "order_id", "left_anti")
     r = F.col("first")
     return first.select(
+        *[r[c].alias(c) for c in carry],
         F.col("order_id"),
         r["customer_external_id"].alias("customer_id"),
         r["ts"].alias("order_ts"),
@@ -123,6 +123,15 @@ def insert_new_orders(classified: DataFrame, stored: DataFrame, now: dt.datetime
     )
 
 
+def insert_new_orders(classified: DataFrame, stored: DataFrame, now: dt.datetime) -> DataFrame:
+    """Rows to append to the activity table: the first valid record of each order
+    id not already stored, typed as the table stores them.
+
+    Later valid records of the same id vanish without a reject.
+    """
+    return new_orders(classified, stored, now, carry=()).select(*INSERTED_COLUMNS)
+
+
 def fields_json() -> Column:
     """The eight stripped texts as a JSON object; null fields stay as JSON null."""
     return F.to_json(F.struct(*[F.col(f) for f in ORDER_FIELDS]), {"ignoreNullFields": "false"})
