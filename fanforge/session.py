@@ -28,19 +28,24 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder.
 
-    Jobs that write tables or cut lineage place their output below it, so that
-    every executor sees the same files. The setting comes from the session;
-    it is an error to run such a job without one.
+    Taken from the ``spark.checkpoint.dir`` setting of the session, else from
+    the folder set on the SparkContext with ``setCheckpointDir``. Jobs that
+    write tables or cut lineage place their output below it, so that every
+    executor sees the same files. It is an error to run such a job without one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return str(current.get()).rstrip("/")
+    raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
 
 
 def new_run_root(spark: SparkSession, name: str) -> str:

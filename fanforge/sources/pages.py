@@ -92,3 +92,12 @@ def flatten_customers(users: DataFrame) -> DataFrame:
         u["address"]["city"].alias("city"),
         u["address"]["postalCode"].alias("postcode"),
     )
+
+
+def landing_pages(pages: DataFrame) -> DataFrame:
+    """One landing row per (source, batch_id, page_offset): the payload of the
+    copy with the lowest page_id, unchanged, and the earliest ingested_at of
+    all copies. Nothing is parsed, so empty and error bodies are kept."""
+    first = pages.groupBy(*PAGE_KEY).agg(F.min("page_id").alias("page_id"),
+                                          F.min("ingested_at").alias("ingested_at"))
+    return pages.select(*PAGE_KEY, "page_id", "payload").join(first, [*PAGE_KEY, "page_id"])
