@@ -192,3 +192,50 @@ def country_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.customer_quality_report(_flat(spark, data_dir))
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------
+
+_STRIP = r"regexp_replace({0}, '^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$', '', 'g')"
+_FEED = "(SELECT DISTINCT ON (batch_id, file_name, pos) * FROM order_records)"
+
+ORPHAN_ORDERS_SQL = f"""SELECT cid AS customer_external_id, CAST(count(*) AS BIGINT) AS records,
+       min(batch_id) AS first_batch
+FROM (SELECT {_STRIP.format('customer_external_id')} AS cid, batch_id FROM {_FEED})
+WHERE cid IS NOT NULL AND cid NOT IN (SELECT customer_id FROM customer_snapshot)
+GROUP BY cid"""
+
+ORDER_ID_CONFLICTS_SQL = f"""WITH r AS (
+  SELECT {_STRIP.format('order_id')} AS oid, batch_id,
+         [{", ".join(_STRIP.format(f) for f in ("customer_external_id", "order_ts", "activity_type", "channel",
+                                                "items", "total_amount", "currency"))}] AS v
+  FROM {_FEED})
+SELECT oid AS order_id, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT v) AS BIGINT) AS versions,
+       CAST(count(DISTINCT batch_id) AS BIGINT) AS batches,
+       oid IN (SELECT order_id FROM order_activity) AS stored
+FROM r WHERE oid IS NOT NULL AND oid <> '' GROUP BY oid HAVING count(*) >= 2"""
+
+REPEATED_PAGES_SQL = """SELECT source, batch_id, page_offset, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT payload) AS BIGINT) AS distinct_payloads,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM customer_pages GROUP BY source, batch_id, page_offset HAVING count(*) >= 2"""
+
+LAND_CUSTOMER_PAGES_SQL = """SELECT source, batch_id, page_offset, ingested_at, payload FROM (
+  SELECT source, batch_id, page_offset, payload,
+         min(ingested_at) OVER (PARTITION BY source, batch_id, page_offset) AS ingested_at,
+         row_number() OVER (PARTITION BY source, batch_id, page_offset ORDER BY page_id) AS k
+  FROM customer_pages) WHERE k = 1"""
+
+LAND_ORDER_DOCUMENTS_SQL = """SELECT batch_id, file_name, min(received_at) AS received_at, payload
+FROM order_xml GROUP BY batch_id, file_name, payload"""
+
+PAGES_UNTIL_EMPTY_SQL = """WITH p AS (
+  SELECT source, batch_id, page_offset, page_id,
+         CAST(CASE WHEN json_valid(payload) AND json_type(payload, '$.users') = 'ARRAY'
+                   THEN json_array_length(payload, '$.users') ELSE 0 END AS INTEGER) AS user_count
+  FROM (SELECT *, row_number() OVER (PARTITION BY source, batch_id, page_offset ORDER BY page_id) AS k
+        FROM customer_pages) WHERE k = 1),
+e AS (SELECT source, batch_id, min(page_offset) FILTER (WHERE user_count = 0) AS last_offset
+      FROM p GROUP BY source, batch_id)
+SELECT p.* FROM p JOIN e USING (source, batch_id)
+WHERE e.last_offset IS NULL OR p.page_offset <= e.last_offset"""
