@@ -220,15 +220,6 @@ REPEATED_PAGES_SQL = """SELECT source, batch_id, page_offset, CAST(count(*) AS B
        min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
 FROM customer_pages GROUP BY source, batch_id, page_offset HAVING count(*) >= 2"""
 
-LAND_CUSTOMER_PAGES_SQL = """SELECT source, batch_id, page_offset, ingested_at, payload FROM (
-  SELECT source, batch_id, page_offset, payload,
-         min(ingested_at) OVER (PARTITION BY source, batch_id, page_offset) AS ingested_at,
-         row_number() OVER (PARTITION BY source, batch_id, page_offset ORDER BY page_id) AS k
-  FROM customer_pages) WHERE k = 1"""
-
-LAND_ORDER_DOCUMENTS_SQL = """SELECT batch_id, file_name, min(received_at) AS received_at, payload
-FROM order_xml GROUP BY batch_id, file_name, payload"""
-
 PAGES_UNTIL_EMPTY_SQL = """WITH p AS (
   SELECT source, batch_id, page_offset, page_id,
          CAST(CASE WHEN json_valid(payload) AND json_type(payload, '$.users') = 'ARRAY'
