@@ -74,6 +74,15 @@ def _rollup(usd: DataFrame, keys: list[str], as_of, config: ScoreConfig) -> Data
     )
 
 
+def rollup_by_customer(usd: DataFrame, as_of, config: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """The per-customer rollup of activity rows that already carry ``amount_usd``.
+
+    Every aggregate is a max, count or sum, so it can also be kept as
+    streaming state and updated as rows arrive.
+    """
+    return _rollup(usd, ["customer_id"], as_of, config)
+
+
 def customer_activity_rollup(activity: DataFrame, rates: DataFrame, as_of: dt.datetime,
                              config: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
     """One row per customer_id of the activity table (null is one group).
