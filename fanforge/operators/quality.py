@@ -132,3 +132,33 @@ def customer_quality_report(flat: DataFrame) -> DataFrame:
         F.count_if(F.col("f.null_in")).alias("null_in"),
         F.count_if(F.col("f.nulled")).alias("nulled"),
         F.count_if(F.col("f.changed")).alias("changed"))
+
+
+def top_active_customers(records: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` customer ids with the most feed records (stripped; null and '' skipped).
+
+    One pass with map-side combining: each partition reduces its rows to one
+    count per id before the shuffle, so the shuffle carries distinct ids, not
+    records, and the counts are exact. The top ``n`` is taken without a full
+    sort.
+    """
+    ids = records.select(strip(F.col("customer_external_id")).alias("customer_external_id"))
+    counts = (ids.where(F.col("customer_external_id").isNotNull() & (F.col("customer_external_id") != ""))
+              .groupBy("customer_external_id").agg(F.count(F.lit(1)).alias("records_est")))
+    return counts.orderBy(F.col("records_est").desc(), F.col("customer_external_id")).limit(n)
+
+
+def arrival_lag_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per batch: count of records with a valid offset timestamp, and approximate
+    50th, 90th and 99th percentiles of received_at minus order_ts, in seconds.
+
+    ``percentile_approx`` keeps a bounded sketch per group (rank error about
+    1 / accuracy), merged across partitions, so a huge batch costs no more
+    memory than a small one.
+    """
+    ts, status = P.order_timestamp(strip(F.col("order_ts")))
+    lag = (F.unix_micros(F.col("received_at")) - F.unix_micros(ts)) / F.lit(1_000_000.0)
+    rows = records.select("batch_id", lag.alias("lag"), status.alias("_st")).where(F.col("_st") == P.TS_OK)
+    q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
+    return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"), q.alias("_q")).select(
+        "batch_id", "records", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))

@@ -230,3 +230,11 @@ e AS (SELECT source, batch_id, min(page_offset) FILTER (WHERE user_count = 0) AS
       FROM p GROUP BY source, batch_id)
 SELECT p.* FROM p JOIN e USING (source, batch_id)
 WHERE e.last_offset IS NULL OR p.page_offset <= e.last_offset"""
+
+
+def approx_top_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.top_active_customers(_feed(spark, data_dir))
+
+
+def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.arrival_lag_quantiles(_feed(spark, data_dir))
