@@ -45,12 +45,10 @@ ORDER_TS_PATTERN = (
     r"(?:.([0-9]{2})(?:(:?)([0-9]{2})(?:\6([0-9]{2})(?:[.,]([0-9]+))?)?)?"
     r"(Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
 )
-OFFSET_PATTERN = r"^([+-])([0-9]{2}):?([0-9]{2})?$"
 TS_OK, TS_NO_OFFSET, TS_INVALID = "ok", "no_offset", "invalid"
-
-
-def _group(s: Column, idx: int, pattern: str = ORDER_TS_PATTERN) -> Column:
-    return F.regexp_extract(s, pattern, idx)
+# The captured groups rewritten as one '|'-separated string, so the pattern runs
+# once per value: year, month, day, hour, minute, second, fraction, offset.
+_TS_PARTS = "$1|$3|$4|$5|$7|$8|$9|$10"
 
 
 def _int_or_zero(text: Column) -> Column:
@@ -67,15 +65,17 @@ def order_timestamp(raw: Column) -> tuple[Column, Column]:
     """
     s = strip(raw)
     matched = F.coalesce(s.rlike(ORDER_TS_PATTERN), F.lit(False))
-    date = F.try_to_date(F.concat_ws("-", _group(s, 1), _group(s, 3), _group(s, 4)), "yyyy-MM-dd")
-    hh, mi, ss = _int_or_zero(_group(s, 5)), _int_or_zero(_group(s, 7)), _int_or_zero(_group(s, 8))
-    frac = F.rpad(F.substring(_group(s, 9), 1, 6), 6, "0")
-    micros_frac = _int_or_zero(F.when(_group(s, 9) == "", F.lit("")).otherwise(frac))
+    parts = F.split(F.when(matched, F.regexp_replace(s, ORDER_TS_PATTERN, _TS_PARTS)), r"\|")
+    year, month, day, hour, minute, second, fraction, off = (parts[i] for i in range(8))
+    date = F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
+    hh, mi, ss = _int_or_zero(hour), _int_or_zero(minute), _int_or_zero(second)
+    micros_frac = _int_or_zero(F.rpad(F.substring(fraction, 1, 6), F.when(fraction == "", 0).otherwise(6), "0"))
     time_ok = (((hh <= 23) | ((hh == 24) & (mi == 0) & (ss == 0) & (micros_frac == 0)))
                & (mi <= 59) & (ss <= 59))
-    off = _group(s, 10)
-    sign = F.when(_group(off, 1, OFFSET_PATTERN) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h, off_m = _int_or_zero(_group(off, 2, OFFSET_PATTERN)), _int_or_zero(_group(off, 3, OFFSET_PATTERN))
+    # Offset: Z, or a sign and hh, hhmm or hh:mm.
+    off_digits = F.regexp_replace(off, "[^0-9]", "")
+    sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_h, off_m = _int_or_zero(F.substring(off_digits, 1, 2)), _int_or_zero(F.substring(off_digits, 3, 2))
     off_ok = (off_h <= 23) & (off_m <= 59)
     valid = matched & date.isNotNull() & time_ok & off_ok
     local_micros = (F.unix_date(date).cast("long") * 86_400_000_000

@@ -20,9 +20,23 @@ CASED_RUNS_PATTERN = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"
 US_SPELLINGS = ("USA", "U.S.A", "U.S.")
 
 
+# The 29 characters Python's str.strip() removes (str.isspace() is true), in
+# code point order: tab to carriage return, the separators U+001C to U+001F,
+# space, next line, no-break space, ogham space, the spaces U+2000 to U+200A,
+# line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.
+STRIP_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip(col: Column) -> Column:
-    """Remove leading and trailing white space, Unicode-aware."""
-    return F.regexp_replace(col, STRIP_PATTERN, "")
+    """Remove leading and trailing white space as Python's str.strip() does.
+
+    A character-set trim, not a regular expression, so it costs one scan of
+    each end of the value.
+    """
+    return F.btrim(col, F.lit(STRIP_CHARS))
 
 
 def _null_if_empty(col: Column, value: Column) -> Column:

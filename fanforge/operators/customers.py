@@ -151,31 +151,61 @@ def upsert_customers(stored: DataFrame, records: DataFrame, now: dt.datetime) ->
     return settle_emails(merge_customers(stored, folded, now))
 
 
-def customer_rejects(cleaned: DataFrame, stored: DataFrame, now: dt.datetime) -> DataFrame:
-    """Quarantine rows for customer records.
+def _reject_rows(rows: DataFrame, now: dt.datetime) -> DataFrame:
+    coords = [F.col(c) for c in USER_KEY]
+    return rows.select(
+        F.xxhash64(F.lit(REJECT_CONTEXT_CUSTOMERS), *coords, F.col("reason")).alias("id"),
+        *USER_KEY, F.lit(REJECT_CONTEXT_CUSTOMERS).alias("context"), "natural_key", "reason",
+        _ts(now).alias("rejected_at"))
 
-    missing_customer_id: the record has no usable id and is not loaded.
-    invalid_dob: the birth date text is not a valid date; the customer loads
-    with a null dob. duplicate_email: the customer loads with a null email.
-    """
+
+def _record_rejects(cleaned: DataFrame) -> DataFrame:
+    """missing_customer_id and invalid_dob rows: narrow, no shuffle."""
     usable = has_usable_id(F.col("customer_id"))
-    coords = [F.col(c) for c in USER_KEY]
     missing = cleaned.where(~usable).select(*USER_KEY, F.col("customer_id").alias("natural_key"),
                                             F.lit("missing_customer_id").alias("reason"))
     bad_dob = cleaned.where(usable & F.col("dob_invalid")).select(
         *USER_KEY, F.col("customer_id").alias("natural_key"), F.lit("invalid_dob").alias("reason"))
-    records = cleaned.where(usable)
-    merged = merge_customers(stored, fold_records(records, stored), now)
-    losers = email_losers(merged)
+    return missing.unionByName(bad_dob)
+
+
+def _email_rejects(records: DataFrame, losers: DataFrame) -> DataFrame:
+    """duplicate_email rows, placed at each losing customer's last record."""
     last = (records.groupBy("customer_id").agg(F.max("seq").alias("_s"))
             .select("customer_id", *[F.col("_s")[c].alias(c) for c in USER_KEY]))
-    dup = (losers.join(last, "customer_id")
-           .select(*USER_KEY, F.col("customer_id").alias("natural_key"), F.lit("duplicate_email").alias("reason")))
-    out = missing.unionByName(bad_dob).unionByName(dup)
-    return out.select(
-        F.xxhash64(F.lit(REJECT_CONTEXT_CUSTOMERS), *coords, F.col("reason")).alias("id"),
-        *USER_KEY, F.lit(REJECT_CONTEXT_CUSTOMERS).alias("context"), "natural_key", "reason",
-        _ts(now).alias("rejected_at"))
+    return (losers.join(last, "customer_id")
+            .select(*USER_KEY, F.col("customer_id").alias("natural_key"), F.lit("duplicate_email").alias("reason")))
+
+
+def upsert_with_rejects(stored: DataFrame, cleaned: DataFrame, now: dt.datetime):
+    """(new customer table, quarantine rows) from cleaned records, merging once.
+
+    The merged table and the email losers are persisted, so the snapshot and
+    the rejects share one merge; call ``unpersist`` on the returned list of
+    persisted frames when both outputs are written.
+    """
+    records = cleaned.where(has_usable_id(F.col("customer_id")))
+    merged = merge_customers(stored, fold_records(records, stored), now).persist()
+    losers = email_losers(merged).persist()
+    flagged = losers.select("customer_id", F.lit(True).alias("_lost"))
+    j = merged.join(flagged, "customer_id", "left")
+    lost = F.coalesce(F.col("_lost"), F.lit(False))
+    table = j.select(*[F.when(lost, F.lit(None).cast("string")).otherwise(F.col("email")).alias("email")
+                       if c == "email" else F.col(c) for c in CUSTOMER_COLUMNS])
+    rejects = _reject_rows(_record_rejects(cleaned).unionByName(_email_rejects(records, losers)), now)
+    return table, rejects, [merged, losers]
+
+
+def customer_rejects(cleaned: DataFrame, stored: DataFrame, now: dt.datetime) -> DataFrame:
+    """Quarantine rows for customer records.
+
+    missing_customer_id: the record has no usable id and is not loaded.
+    invalid_dob: the birth date text is not a valid date; the customer loads
+    with a null dob. duplicate_email: the customer loads with a null email.
+    """
+    records = cleaned.where(has_usable_id(F.col("customer_id")))
+    losers = email_losers(merge_customers(stored, fold_records(records, stored), now))
+    return _reject_rows(_record_rejects(cleaned).unionByName(_email_rejects(records, losers)), now)
 
 
 def duplicate_emails(stored: DataFrame, records: DataFrame, now: dt.datetime) -> DataFrame:

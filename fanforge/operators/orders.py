@@ -94,22 +94,30 @@ def classify_orders(records: DataFrame, customers: DataFrame, now: dt.datetime)
     return joined.select(*typed.columns, reason_of(now, F.coalesce(F.col("_known"), F.lit(False))).alias("reason"))
 
 
-def _first_valid(classified: DataFrame) -> DataFrame:
-    """Per order_id, the earliest valid record (as struct ``first``) in source order."""
+def first_valid(classified: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per order_id with a valid record: the earliest one (struct ``first``), its
+    ``seq`` as ``first_seq``, and ``stored``, whether the id is already stored.
+
+    One aggregate and one join to the stored ids serve both the inserts and
+    the silent drop of shadowed rejects; persist it when both are needed.
+    """
     valid = classified.where(F.col("reason").isNull())
     record = F.struct(*[F.col(c) for c in classified.columns])
-    return valid.groupBy("order_id").agg(F.min_by(record, F.col("seq")).alias("first"))
+    firsts = valid.groupBy("order_id").agg(F.min_by(record, F.col("seq")).alias("first"),
+                                           F.min("seq").alias("first_seq"))
+    ids = stored.select("order_id").withColumn("stored", F.lit(True))
+    return firsts.join(ids, "order_id", "left").select(
+        "order_id", "first", "first_seq", F.coalesce(F.col("stored"), F.lit(False)).alias("stored"))
 
 
 def new_orders(classified: DataFrame, stored: DataFrame, now: dt.datetime,
-               carry: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+               carry: tuple[str, ...] = ("batch_id",), firsts: DataFrame | None = None) -> DataFrame:
     """:func:`insert_new_orders` plus the ``carry`` columns of the record that
     was inserted (by default its batch, which the activity table is
     partitioned by)."""
-    stored_ids = stored.select("order_id")
-    first = _first_valid(classified).join(stored_ids, "order_id", "left_anti")
+    firsts = first_valid(classified, stored) if firsts is None else firsts
     r = F.col("first")
-    return first.select(
+    return firsts.where(~F.col("stored")).select(
         *[r[c].alias(c) for c in carry],
         F.col("order_id"),
         r["customer_external_id"].alias("customer_id"),
@@ -142,17 +150,16 @@ def reject_id(*parts: Column) -> Column:
     return F.xxhash64(*parts)
 
 
-def rejected_records(classified: DataFrame, stored: DataFrame) -> DataFrame:
+def rejected_records(classified: DataFrame, stored: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Invalid records that become rejects.
 
     An unknown_customer record whose order id is already stored, or was
     inserted from an earlier record in source order, is dropped silently.
     """
     invalid = classified.where(F.col("reason").isNotNull())
-    first_seq = (classified.where(F.col("reason").isNull()).groupBy("order_id")
-                 .agg(F.min("seq").alias("_first_seq")))
+    firsts = first_valid(classified, stored) if firsts is None else firsts
     stored_ids = stored.select("order_id").withColumn("_stored", F.lit(True))
-    joined = (invalid.join(first_seq, "order_id", "left")
+    joined = (invalid.join(firsts.select("order_id", F.col("first_seq").alias("_first_seq")), "order_id", "left")
               .join(stored_ids, "order_id", "left"))
     shadowed = (F.col("reason") == "unknown_customer") & (
         F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("_first_seq") < F.col("seq")))
@@ -160,14 +167,15 @@ def rejected_records(classified: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def order_rejects(classified: DataFrame, stored: DataFrame, now: dt.datetime,
-                  context: str = REJECT_CONTEXT_ORDERS, coords=("batch_id", "file_name", "pos")) -> DataFrame:
+                  context: str = REJECT_CONTEXT_ORDERS, coords=("batch_id", "file_name", "pos"),
+                  firsts: DataFrame | None = None) -> DataFrame:
     """Quarantine rows for rejected records: context, natural key, reason,
     the eight texts as JSON and the rejection time.
 
     ``coords`` are the columns that place a record in its source; with
     the context and reason they make the stable id.
     """
-    rej = rejected_records(classified, stored)
+    rej = rejected_records(classified, stored, firsts)
     return rej.select(
         reject_id(F.lit(context), *[F.col(c) for c in coords], F.col("reason")).alias("id"),
         *coords,

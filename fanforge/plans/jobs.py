@@ -67,10 +67,10 @@ def _rejects(df: DataFrame, context: str, coords: tuple[str, ...], payload) -> D
 
 # --- customers ------------------------------------------------------------------------
 
-def land_customer_pages(store: LayeredStore, pages: DataFrame) -> DataFrame:
+def land_customer_pages(store: LayeredStore, pages: DataFrame, batches: list[str] | None = None) -> DataFrame:
     """Write each batch's pages into its landing partition; return the landed rows."""
     store.create_tables()
-    batches = _batches(pages)
+    batches = _batches(pages) if batches is None else batches
     store.write_batches("customers_raw", PG.landing_pages(pages))
     return store.table("customers_raw").where(F.col("batch_id").isin(*batches))
 
@@ -82,19 +82,19 @@ def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime
     an earlier load (or the seed), so a rerun writes the same snapshot.
     Returns the new customer table as written.
     """
-    landed = land_customer_pages(store, pages)
     batches = _batches(pages)
+    landed = land_customer_pages(store, pages, batches)
     base = store.customers(before=batches[0])
     flat = PG.flatten_customers(PG.explode_customer_pages(PG.pages_until_empty(landed)))
     cleaned = C.clean_customers(flat).persist(StorageLevel.MEMORY_AND_DISK)
+    table, rejects, held = C.upsert_with_rejects(base, cleaned, now)
     try:
-        records = cleaned.where(C.has_usable_id(F.col("customer_id")))
-        rejects = C.customer_rejects(cleaned, base, now)
         store.write_batches("load_rejects", _rejects(rejects, CONTEXT_CUSTOMERS, ("source", "page_offset", "pos"),
                                                      F.lit(None).cast("string")))
-        return store.write_customers(batches[-1], C.upsert_customers(base, records, now))
+        return store.write_customers(batches[-1], table)
     finally:
-        cleaned.unpersist()
+        for df in (cleaned, *held):
+            df.unpersist()
 
 
 # --- orders -----------------------------------------------------------------------------
@@ -106,15 +106,18 @@ def _insert_and_reject(store: LayeredStore, records: DataFrame, batches: list[st
     partitions are replaced whole) and the new orders in another."""
     stored = store.activity(exclude_batches=batches)
     classified = O.classify_orders(records, customers, now).persist(StorageLevel.MEMORY_AND_DISK)
+    firsts = O.first_valid(classified, stored).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = _rejects(O.order_rejects(classified, stored, now, CONTEXT_ORDERS, coords), CONTEXT_ORDERS, ref,
-                           F.col("payload"))
+        rejects = _rejects(O.order_rejects(classified, stored, now, CONTEXT_ORDERS, coords, firsts), CONTEXT_ORDERS,
+                           ref, F.col("payload"))
         if more_rejects is not None:
             rejects = rejects.unionByName(more_rejects)
         store.write_batches("load_rejects", rejects)
-        inserted = O.new_orders(classified, stored, now).sortWithinPartitions("customer_id", "order_ts")
+        inserted = O.new_orders(classified, stored, now, firsts=firsts).sortWithinPartitions(
+            "batch_id", "customer_id", "order_ts")
         store.write_batches("order_activity", inserted)
     finally:
+        firsts.unpersist()
         classified.unpersist()
     return store.loaded_activity(batches)
 

@@ -31,6 +31,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it arrives in fewer splits than there are cores.
+
+    Raw feeds are parsed row by row (text, JSON, XML), which is CPU work done
+    before any shuffle; a feed stored as a few large row groups would
+    otherwise be parsed by a few tasks. The partition count comes from file
+    planning only, so no data is read to decide. A scan that is already
+    split at least that finely (the normal case for a large table) is
+    returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_snapshot")
 
@@ -40,12 +56,12 @@ def activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_records")
+    return spread(read_table(spark, data_dir, "order_records"))
 
 
 def order_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_xml")
+    return spread(read_table(spark, data_dir, "order_xml"))
 
 
 def customer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "customer_pages")
+    return spread(read_table(spark, data_dir, "customer_pages"))

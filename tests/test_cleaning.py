@@ -161,3 +161,10 @@ def test_round_cents_is_exact(spark, values):
     got = _apply(spark, values, P.round_cents, "v double")
     want = [Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN) for v in values]
     assert got == want
+
+
+def test_strip_matches_python(spark):
+    # Every character Python treats as white space, around text and alone.
+    spaces = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
+    values = [None, "", spaces, spaces + "a b" + spaces, "​x​", " é ", "x\n"]
+    assert _apply(spark, values, T.strip) == [None if v is None else v.strip() for v in values]
