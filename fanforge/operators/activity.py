@@ -120,9 +120,8 @@ def email_domain_counts(customers: DataFrame) -> DataFrame:
     with_at = customers.where(F.col("email").contains("@"))
     domains = with_at.groupBy(F.lower(F.substring_index("email", "@", -1)).alias("domain")).agg(
         F.count(F.lit(1)).cast("long").alias("customers"))
-    total = with_at.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
-    return (domains.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-            .select("domain", "customers", (F.col("customers") / F.col("_total")).cast("double").alias("share")))
+    total = with_at.agg(F.count(F.lit(1))).scalar()
+    return domains.select("domain", "customers", (F.col("customers") / total).cast("double").alias("share"))
 
 
 def approx_purchase_amount_quantiles(activity: DataFrame, accuracy: int = 10_000) -> DataFrame:
