@@ -238,3 +238,48 @@ def approx_top_active_customers(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.arrival_lag_quantiles(_feed(spark, data_dir))
+
+# Landed users flattened in DuckDB: pages kept as in PAGES_UNTIL_EMPTY_SQL, then one
+# row per element of users with its 0-based position, fields read by JSON path.
+_FLAT_SQL = f"""WITH kept AS (
+  SELECT k.*, c.payload FROM ({PAGES_UNTIL_EMPTY_SQL}) k JOIN customer_pages c USING (page_id)
+  WHERE k.user_count > 0),
+u AS (SELECT source, batch_id, page_offset, unnest(range(len(us))) AS pos, unnest(us) AS uj
+      FROM (SELECT *, CAST(json_extract(payload, '$.users') AS JSON[]) AS us FROM kept)),
+flat AS (
+  SELECT source, batch_id, page_offset, CAST(pos AS INTEGER) AS pos,
+         CASE WHEN json_extract_string(uj, '$.id') IS NOT NULL THEN 'user-' || json_extract_string(uj, '$.id') END
+           AS customer_id,
+         json_extract_string(uj, '$.firstName') AS first_name, json_extract_string(uj, '$.lastName') AS last_name,
+         json_extract_string(uj, '$.email') AS email, json_extract_string(uj, '$.phone') AS phone,
+         json_extract_string(uj, '$.birthDate') AS birth_date,
+         json_extract_string(uj, '$.address.country') AS country, json_extract_string(uj, '$.address.state') AS state,
+         json_extract_string(uj, '$.address.city') AS city, json_extract_string(uj, '$.address.postalCode') AS postcode
+  FROM u)"""
+_TRIM = "trim({0}, '" + T.STRIP_CHARS + "')"
+_CLEAN_COUNTRY = (f"CASE WHEN country IS NULL OR country = '' THEN NULL "
+                  f"WHEN upper({_TRIM.format('country')}) IN ('USA', 'U.S.A', 'U.S.') THEN 'United States' "
+                  f"ELSE {_TRIM.format('country')} END")
+
+FLATTEN_CUSTOMERS_SQL = f"{_FLAT_SQL} SELECT * FROM flat"
+
+CLEAN_COUNTRIES_SQL = f"""{_FLAT_SQL}
+SELECT source, batch_id, page_offset, pos, country AS country_raw, {_CLEAN_COUNTRY} AS country FROM flat"""
+
+COUNTRY_SPELLING_VARIANTS_SQL = f"""{_FLAT_SQL}
+SELECT country AS country_raw, {_CLEAN_COUNTRY} AS country, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM flat GROUP BY ALL"""
+
+CUSTOMERS_MISSING_FROM_PULL_SQL = f"""{_FLAT_SQL},
+seen AS (SELECT customer_id, max(batch_id) AS last_seen_batch FROM flat WHERE customer_id IS NOT NULL
+         GROUP BY customer_id)
+SELECT c.customer_id, c.country, s.last_seen_batch FROM customer_snapshot c LEFT JOIN seen s USING (customer_id)
+WHERE s.last_seen_batch IS NULL OR s.last_seen_batch <> (SELECT max(batch_id) FROM flat)"""
+
+TYPE_BIRTH_DATES_SQL = f"""{_FLAT_SQL},
+b AS (SELECT *, {_TRIM.format('birth_date')} AS s FROM flat),
+d AS (SELECT *, CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN
+        CAST(try_strptime(split_part(s, '-', 1) || '-' || lpad(split_part(s, '-', 2), 2, '0') || '-'
+                          || lpad(split_part(s, '-', 3), 2, '0'), '%Y-%m-%d') AS DATE) END AS dob FROM b)
+SELECT source, batch_id, page_offset, pos, dob, birth_date IS NOT NULL AND dob IS NULL AS invalid FROM d"""
