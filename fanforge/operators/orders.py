@@ -56,8 +56,8 @@ def type_orders(records: DataFrame) -> DataFrame:
     amount = P.amount_value(F.col("total_amount"))
     return records.select(
         "*", ts.alias("ts"), status.alias("ts_status"), items.alias("items_n"), amount.alias("amount"),
-    ).select("*", P.measure_out_of_range(F.col("items_n"), F.col("amount")).alias("out_of_range"),
-             P.round_cents(F.col("amount")).alias("amount_cents"))
+    ).select("*", P.measure_out_of_range(F.col("items_n"), F.col("amount")).alias("out_of_range")).select(
+        "*", F.when(~F.col("out_of_range"), P.round_cents(F.col("amount"))).alias("amount_cents"))
 
 
 def reason_of(now: dt.datetime, known_customer: Column) -> Column:

@@ -50,10 +50,11 @@ def type_order_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     rec = tables.order_records(spark, data_dir)
     items = P.items_value(F.col("items"))
     amount = P.amount_value(F.col("total_amount"))
-    return rec.select(*RECORD_KEY, items.alias("_i"), amount.alias("amount")).select(
+    typed = rec.select(*RECORD_KEY, items.alias("_i"), amount.alias("amount")).select(
+        "*", P.measure_out_of_range(F.col("_i"), F.col("amount")).alias("out_of_range"))
+    return typed.select(
         *RECORD_KEY, F.col("_i").try_cast("bigint").alias("items"), "amount",
-        P.round_cents(F.col("amount")).alias("amount_cents"),
-        P.measure_out_of_range(F.col("_i"), F.col("amount")).alias("out_of_range"))
+        F.when(~F.col("out_of_range"), P.round_cents(F.col("amount"))).alias("amount_cents"), "out_of_range")
 
 
 def classify_orders(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
