@@ -9,6 +9,7 @@ import calendar
 import datetime as dt
 import math
 import re
+from collections import defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import functions as F
@@ -204,3 +205,80 @@ def test_cleaners_over_every_landed_user(spark, sf001):
             except ValueError:
                 want = None
         assert r["dob"] == want and r["invalid"] == (r["birth_date"] is not None and want is None), r["birth_date"]
+
+
+def test_customer_upsert_over_every_landed_page(spark, sf001):
+    import json
+    pages = tables.customer_pages(spark, sf001).collect()
+    first = {}
+    for p in sorted(pages, key=lambda p: p["page_id"]):
+        first.setdefault((p["source"], p["batch_id"], p["page_offset"]), p)
+
+    def users(p):
+        try:
+            body = json.loads(p["payload"])
+        except ValueError:
+            return None
+        u = body.get("users") if isinstance(body, dict) else None
+        return u if isinstance(u, list) else None
+
+    ends = {}
+    for (src, b, off), p in first.items():
+        if not users(p):
+            ends[(src, b)] = min(off, ends.get((src, b), off))
+    kept = [p for (src, b, off), p in first.items() if (src, b) not in ends or off <= ends[(src, b)]]
+    phones = {(r["source"], r["batch_id"], r["page_offset"], r["pos"]): r["phone_e164"]
+              for r in loads.clean_phones(spark, sf001).collect()}
+    records = []
+    for p in sorted(kept, key=lambda p: (p["batch_id"], p["source"], p["page_offset"])):
+        for pos, u in enumerate(users(p) or []):
+            u = u or {}
+            uid = u.get("id")
+            if uid is None or (isinstance(uid, str) and not uid.strip()):
+                continue
+            cid = "user-" + (uid if isinstance(uid, str) else json.dumps(uid))
+            addr = u.get("address") or {}
+            b = u.get("birthDate")
+            b = b.strip() if isinstance(b, str) else None
+            dob = None
+            if b and re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", b, re.ASCII):
+                try:
+                    dob = dt.date(*map(int, b.split("-")))
+                except ValueError:
+                    pass
+            attrs = (py_name(u.get("firstName")), py_name(u.get("lastName")), py_email(u.get("email")),
+                     phones[(p["source"], p["batch_id"], p["page_offset"], pos)], py_country(addr.get("country")),
+                     addr.get("state"), addr.get("city"), addr.get("postalCode"), dob)
+            records.append((cid, attrs))
+    stored = {r["customer_id"]: r for r in tables.customers(spark, sf001).collect()}
+    names = ("first_name", "last_name", "email", "phone_e164", "country", "state", "city", "postcode", "dob")
+    table = {cid: {"attrs": tuple(r[n] for n in names), "created_at": r["created_at"], "updated_at": r["updated_at"],
+                   "stored_email": r["email"], "email_pos": None} for cid, r in stored.items()}
+    now = NOW.replace(tzinfo=None)
+    for i, (cid, attrs) in enumerate(records):
+        t = table.setdefault(cid, {"attrs": None, "created_at": now, "updated_at": None, "stored_email": None,
+                                   "email_pos": None})
+        if t["attrs"] != attrs:
+            t["updated_at"] = now
+        if t["attrs"] is None or t["attrs"][2] != attrs[2]:
+            t["email_pos"] = i
+        t["attrs"] = attrs
+    holders = defaultdict(list)
+    for cid, t in table.items():
+        if t["attrs"][2] is not None:
+            holders[t["attrs"][2]].append(cid)
+    for email, cids in holders.items():
+        if len(cids) > 1:
+            owner = min(cids, key=lambda c: (table[c]["stored_email"] != email,
+                                             table[c]["email_pos"] if table[c]["email_pos"] is not None else -1, c))
+            for c in cids:
+                if c != owner:
+                    a = list(table[c]["attrs"])
+                    a[2] = None
+                    table[c]["attrs"] = tuple(a)
+    got = {r["customer_id"]: r for r in loads.load_customer_pages(spark, sf001).collect()}
+    assert sorted(got) == sorted(table)
+    for cid, t in table.items():
+        g = got[cid]
+        assert tuple(g[n] for n in names) == t["attrs"], cid
+        assert (g["created_at"], g["updated_at"]) == (t["created_at"], t["updated_at"]), cid
