@@ -226,3 +226,24 @@ SELECT c.customer_id, c.country, p.last_activity,
        CAST(({_us(AS_OF)} - p.last_us) // {MICROS_PER_DAY} AS INTEGER) AS days_since, p.activities
 FROM customer_snapshot c JOIN p ON p.customer_id = c.customer_id
 WHERE p.last_us < {_us(AS_OF) - 180 * MICROS_PER_DAY}"""
+
+FAN_THRESHOLD_CROSSINGS_SQL = f"""SELECT b.customer_id, b.country, b.fan_score AS score_before, a.fan_score AS score_after,
+       CASE WHEN a.fan_score >= 60 THEN 'gained' ELSE 'lost' END AS change
+FROM ({_fan_scores_sql(CROSSING_BEFORE, zero=False)}) b
+JOIN ({_fan_scores_sql(AS_OF, zero=False)}) a USING (customer_id)
+WHERE (b.fan_score >= 60) <> (a.fan_score >= 60)"""
+
+
+def _trend_at_sql(as_of: dt.datetime) -> str:
+    return f"""SELECT TIMESTAMPTZ '{as_of:%Y-%m-%d %H:%M:%S}+00' AS as_of, country,
+       CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE fan_score >= 60) AS BIGINT) AS fans_count,
+       CASE WHEN count(*) FILTER (WHERE fan_score >= 60) > 0 THEN
+         CAST(CAST((2 * sum(CAST(fan_score * 100 AS BIGINT)) FILTER (WHERE fan_score >= 60)
+                    + count(*) FILTER (WHERE fan_score >= 60))
+                   // (2 * count(*) FILTER (WHERE fan_score >= 60)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2))
+       END AS avg_fan_score
+FROM ({_fan_scores_sql(as_of, zero=False)}) s WHERE country IS NOT NULL GROUP BY country"""
+
+
+FANBASE_MONTHLY_TREND_SQL = "\nUNION ALL\n".join(_trend_at_sql(d) for d in S.month_starts(TREND_FIRST, AS_OF))
