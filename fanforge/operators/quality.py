@@ -24,13 +24,14 @@ def orphan_orders(records: DataFrame, customers: DataFrame) -> DataFrame:
     """Customer ids used by feed records that match no stored customer.
 
     ``records`` are deduplicated feed rows. The id is stripped; null is never
-    an orphan, '' always is; matching is exact (case matters).
+    an orphan, '' always is; matching is exact (case matters). Records are
+    counted per id before the anti join, so the join sees one row per id.
     """
     ids = records.select(strip(F.col("customer_external_id")).alias("customer_external_id"), "batch_id")
-    known = customers.select(F.col("customer_id").alias("customer_external_id"))
-    orphans = ids.where(F.col("customer_external_id").isNotNull()).join(known, "customer_external_id", "left_anti")
-    return orphans.groupBy("customer_external_id").agg(
+    per_id = ids.where(F.col("customer_external_id").isNotNull()).groupBy("customer_external_id").agg(
         F.count(F.lit(1)).alias("records"), F.min("batch_id").alias("first_batch"))
+    known = customers.select(F.col("customer_id").alias("customer_external_id"))
+    return per_id.join(known, "customer_external_id", "left_anti")
 
 
 def load_reconciliation(records: DataFrame, inserted: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -345,8 +345,13 @@ def fanbase_monthly_trend(customers: DataFrame, activity: DataFrame, rates: Data
 
 
 def inactive_customers(customers: DataFrame, activity: DataFrame) -> DataFrame:
-    """Stored customers whose id matches no activity row (anti join)."""
-    ids = activity.select("customer_id").where(F.col("customer_id").isNotNull())
+    """Stored customers whose id matches no activity row (anti join).
+
+    The activity ids are made distinct first: the partial aggregate cuts a hot
+    customer down to one row per task before the shuffle, so the join's build
+    side holds one row per active customer.
+    """
+    ids = activity.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return customers.join(ids, "customer_id", "left_anti").select("customer_id", "country", "email", "created_at")
 
 
