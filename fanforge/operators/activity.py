@@ -141,3 +141,20 @@ def top_keys(keys: DataFrame, key: str, n: int = 20) -> DataFrame:
     """
     return (keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).cast("long").alias("records_est"))
             .orderBy(F.col("records_est").desc(), F.col(key).asc()).limit(n))
+
+
+def late_loaded_activity(activity: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per month of activity: rows, rows loaded more than ``late_days`` after
+    their activity time, their share, and the longest load delay in days.
+
+    Late rows change fan scores of dates already published, so this shows
+    which months' marts were computed on incomplete activity.
+    """
+    lag_days = (F.unix_micros("created_at") - F.unix_micros("order_ts")) / F.lit(86_400_000_000)
+    late = lag_days > late_days
+    return (activity.select(month_of("order_ts").alias("month"), lag_days.alias("_lag"), late.alias("_late"))
+            .groupBy("month").agg(
+                F.count(F.lit(1)).cast("long").alias("activities"),
+                F.count_if("_late").cast("long").alias("late_loaded"),
+                (F.count_if("_late") / F.count(F.lit(1))).cast("double").alias("late_share"),
+                F.max("_lag").cast("double").alias("max_delay_days")))

@@ -369,3 +369,18 @@ def dormant_customers(customers: DataFrame, activity: DataFrame, as_of: dt.datet
                     "activities"))
 
 
+
+
+def fan_score_components_by_country(scores: DataFrame, config: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """Per non-null country: customers, fans, and the mean of each of the four
+    score parts (6 places, half up), which shows what drives a market's ranking."""
+    is_fan = fan_cents(F.col("fan_score")) >= int(config.fan_threshold * 100)
+    parts = ("recency_score", "freq_score", "monetary_score", "engage_score")
+    sums = (scores.where(F.col("country").isNotNull()).groupBy("country").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        F.count_if(is_fan).cast("long").alias("fans_count"),
+        *[F.sum((F.col(p) * 1_000_000).cast("long")).alias(f"_s_{p}") for p in parts]))
+    # Means of 6-place scores, rounded half up to 6 places on integers (exact).
+    return sums.select("country", "customers", "fans_count", *[
+        units_to_decimal(F.expr(f"cast((2 * _s_{p} + customers) div (2 * customers) as bigint)"), 6, 12)
+        .alias(f"mean_{p}") for p in parts])

@@ -92,6 +92,10 @@ def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.email_domain_counts(tables.customers(spark, data_dir))
 
 
+def late_loaded_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.late_loaded_activity(tables.activity(spark, data_dir))
+
+
 def approx_purchase_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_purchase_amount_quantiles(tables.activity(spark, data_dir))
 
@@ -170,3 +174,12 @@ EMAIL_DOMAIN_COUNTS_SQL = """WITH e AS (SELECT lower(regexp_extract(email, '@([^
 SELECT domain, CAST(count(*) AS BIGINT) AS customers,
        CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM e) AS share
 FROM e GROUP BY domain"""
+
+LATE_LOADED_ACTIVITY_SQL = """SELECT CAST(date_trunc('month', order_ts AT TIME ZONE 'UTC') AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS activities,
+       CAST(count(*) FILTER (WHERE (epoch_us(created_at) - epoch_us(order_ts)) / 86400000000.0 > 30) AS BIGINT)
+         AS late_loaded,
+       count(*) FILTER (WHERE (epoch_us(created_at) - epoch_us(order_ts)) / 86400000000.0 > 30) / count(*)
+         AS late_share,
+       max((epoch_us(created_at) - epoch_us(order_ts)) / 86400000000.0) AS max_delay_days
+FROM order_activity GROUP BY 1"""

@@ -82,6 +82,10 @@ def fanbase_monthly_trend(spark: SparkSession, data_dir: str, first: dt.datetime
     return S.fanbase_monthly_trend(*_inputs(spark, data_dir), S.month_starts(first, last))
 
 
+def fan_score_components_by_country(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return S.fan_score_components_by_country(customer_fan_scores(spark, data_dir, as_of))
+
+
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.inactive_customers(tables.customers(spark, data_dir), tables.activity(spark, data_dir))
 
@@ -247,3 +251,11 @@ FROM ({_fan_scores_sql(as_of, zero=False)}) s WHERE country IS NOT NULL GROUP BY
 
 
 FANBASE_MONTHLY_TREND_SQL = "\nUNION ALL\n".join(_trend_at_sql(d) for d in S.month_starts(TREND_FIRST, AS_OF))
+
+FAN_SCORE_COMPONENTS_BY_COUNTRY_SQL = f"""SELECT country, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE fan_score >= 60) AS BIGINT) AS fans_count,
+       CAST(CAST((2 * sum(CAST(recency_score * 1000000 AS BIGINT)) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(12,6)) AS mean_recency_score,
+       CAST(CAST((2 * sum(CAST(freq_score * 1000000 AS BIGINT)) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(12,6)) AS mean_freq_score,
+       CAST(CAST((2 * sum(CAST(monetary_score * 1000000 AS BIGINT)) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(12,6)) AS mean_monetary_score,
+       CAST(CAST((2 * sum(CAST(engage_score * 1000000 AS BIGINT)) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(12,6)) AS mean_engage_score
+FROM ({CUSTOMER_FAN_SCORES_SQL}) s WHERE country IS NOT NULL GROUP BY country"""
