@@ -205,3 +205,38 @@ def test_replay_leaves_tables_unchanged(spark):
     n_feed = O.insert_new_orders(O.classify_orders(O.feed_records(recs), store.customers(), NOW),
                                  tables.activity(spark, small), NOW).count()
     assert store.loaded_activity(sorted(r[0] for r in recs.select("batch_id").distinct().collect())).count() == n_feed
+
+
+def test_restart_after_a_failed_write_equals_a_clean_run(spark):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    seeds = (f"{small}/customer_snapshot.parquet", f"{small}/order_activity.parquet")
+    recs, docs = tables.order_records(spark, small), tables.order_xml(spark, small)
+
+    def tables_of(store):
+        return (sorted(store.table("order_activity").collect()), sorted(store.table("load_rejects").collect()),
+                sorted(store.table("orders_activity_raw").collect()))
+
+    clean = LayeredStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), *seeds)
+    J.load_order_feed(clean, recs)
+    J.load_order_xml(clean, docs)
+
+    failing = LayeredStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), *seeds)
+    real_write = LayeredStore.write_batches
+
+    class Lost(RuntimeError):
+        pass
+
+    def fail_on_orders(self, name, df):
+        if name == "order_activity":
+            raise Lost("write of new orders failed")
+        return real_write(self, name, df)
+
+    failing.write_batches = fail_on_orders.__get__(failing)
+    try:
+        J.load_order_feed(failing, recs)
+    except Lost:
+        pass
+    del failing.write_batches
+    J.load_order_feed(failing, recs)
+    J.load_order_xml(failing, docs)
+    assert tables_of(failing) == tables_of(clean)
