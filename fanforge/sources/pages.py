@@ -101,3 +101,42 @@ def landing_pages(pages: DataFrame) -> DataFrame:
     first = pages.groupBy(*PAGE_KEY).agg(F.min("page_id").alias("page_id"),
                                           F.min("ingested_at").alias("ingested_at"))
     return pages.select(*PAGE_KEY, "page_id", "payload").join(first, [*PAGE_KEY, "page_id"])
+
+
+def fetch_pages(spark, fetch, source: str, batch_id: str, ingested_at, limit: int = 10,
+                wave: int = 64) -> DataFrame:
+    """Pull a paged service on the executors: the pages to land for one batch.
+
+    ``fetch(offset, limit)`` returns the body of one page as text (for
+    example by an HTTP GET with ``skip`` and ``limit``); an exception fails
+    the job. Offsets 0, limit, 2 * limit, ... are fetched in waves of
+    ``wave`` pages, one task per page, until a wave holds a page without
+    users; the pages up to and including the first such page are returned.
+    Each wave is checkpointed to the shared checkpoint folder as it is
+    fetched, so a recomputation never calls the service twice for a page.
+    The driver only sees one number per wave: the first empty offset.
+    """
+    from fanforge.session import checkpoint_root
+
+    checkpoint_root(spark)
+
+    def pull(batches):
+        for pdf in batches:
+            offsets = pdf["page_offset"].tolist()
+            yield pdf.assign(payload=[fetch(int(o), limit) for o in offsets])
+
+    waves, start, end = [], 0, None
+    while end is None:
+        offsets = spark.range(start, start + wave * limit, limit, numPartitions=wave).withColumnRenamed(
+            "id", "page_offset")
+        got = offsets.mapInPandas(pull, "page_offset long, payload string")
+        got = got.withColumn("user_count", F.coalesce(F.size(users_of(F.col("payload"))), F.lit(0))).checkpoint()
+        waves.append(got)
+        end = got.where(F.col("user_count") == 0).agg(F.min("page_offset")).first()[0]
+        start += wave * limit
+    pages = waves[0]
+    for w in waves[1:]:
+        pages = pages.unionByName(w)
+    return pages.where(F.col("page_offset") <= end).select(
+        F.lit(source).alias("source"), F.lit(batch_id).alias("batch_id"), "page_offset",
+        F.lit(limit).alias("page_limit"), F.lit(ingested_at).cast("timestamp").alias("ingested_at"), "payload")

@@ -240,3 +240,31 @@ def test_restart_after_a_failed_write_equals_a_clean_run(spark):
     J.load_order_feed(failing, recs)
     J.load_order_xml(failing, docs)
     assert tables_of(failing) == tables_of(clean)
+
+
+def test_fetch_pages_stops_after_the_first_empty_page(spark):
+    import json
+
+    import pytest
+
+    # A made-up paged user service: 23 users, 10 per page, then empty pages.
+    users = [{"id": i, "firstName": f"u{i}"} for i in range(1, 24)]
+
+    def fetch(offset, limit):
+        return json.dumps({"users": users[offset:offset + limit], "total": len(users), "skip": offset,
+                           "limit": limit})
+
+    got = PG.fetch_pages(spark, fetch, "api", "cust-1", T0, limit=10, wave=2).orderBy("page_offset").collect()
+    assert [r["page_offset"] for r in got] == [0, 10, 20, 30]
+    assert [len(json.loads(r["payload"])["users"]) for r in got] == [10, 10, 3, 0]
+    flat = PG.flatten_customers(PG.explode_customer_pages(PG.pages_until_empty(
+        spark.createDataFrame([(i, *[r[c] for c in ("source", "batch_id", "page_offset", "page_limit",
+                                                    "ingested_at", "payload")]) for i, r in enumerate(got)],
+                              PAGE_SCHEMA))))
+    assert flat.count() == 23
+
+    def broken(offset, limit):
+        raise ConnectionError("service unavailable")
+
+    with pytest.raises(Exception):
+        PG.fetch_pages(spark, broken, "api", "cust-1", T0, wave=2).count()
