@@ -59,6 +59,20 @@ def create_layered_tables(store: LayeredStore, as_of: dt.datetime = NOW,
     return {"v_customer_fan_score": live, "v_fanbase_by_country": fanbase}
 
 
+class RejectedRecords(ValueError):
+    """Raised by a load run with ``on_error="raise"`` when some record would be quarantined."""
+
+
+def _check_on_error(rejects: DataFrame, on_error: str) -> None:
+    """With ``on_error="raise"``, fail before any core write if a record is rejected."""
+    if on_error not in ("quarantine", "raise"):
+        raise ValueError("on_error must be 'quarantine' or 'raise'")
+    if on_error == "raise":
+        first = rejects.select("reason", "natural_key").limit(1).collect()
+        if first:
+            raise RejectedRecords(f"rejected record: {first[0]['reason']} ({first[0]['natural_key']})")
+
+
 def _rejects(df: DataFrame, context: str, coords: tuple[str, ...], payload) -> DataFrame:
     return df.select(
         "id", F.to_json(F.struct(*coords)).alias("source_ref"), "natural_key", "reason",
@@ -75,12 +89,14 @@ def land_customer_pages(store: LayeredStore, pages: DataFrame, batches: list[str
     return store.table("customers_raw").where(F.col("batch_id").isin(*batches))
 
 
-def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime = NOW) -> DataFrame:
+def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime = NOW,
+                        on_error: str = "quarantine") -> DataFrame:
     """Land, clean, quarantine and upsert one load of customer pages.
 
     The load's id is its largest batch id; its base is the newest snapshot of
     an earlier load (or the seed), so a rerun writes the same snapshot.
-    Returns the new customer table as written.
+    Returns the new customer table as written. With ``on_error="raise"`` a
+    rejected record fails the load after landing and before any core write.
     """
     batches = _batches(pages)
     landed = land_customer_pages(store, pages, batches)
@@ -89,6 +105,7 @@ def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime
     cleaned = C.clean_customers(flat).persist(StorageLevel.MEMORY_AND_DISK)
     table, rejects, held = C.upsert_with_rejects(base, cleaned, now)
     try:
+        _check_on_error(rejects, on_error)
         store.write_batches("load_rejects", _rejects(rejects, CONTEXT_CUSTOMERS, ("source", "page_offset", "pos"),
                                                      F.lit(None).cast("string")))
         return store.write_customers(batches[-1], table)
@@ -101,7 +118,7 @@ def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime
 
 def _insert_and_reject(store: LayeredStore, records: DataFrame, batches: list[str], customers: DataFrame,
                        now: dt.datetime, coords: tuple[str, ...], ref: tuple[str, ...],
-                       more_rejects: DataFrame | None = None) -> DataFrame:
+                       more_rejects: DataFrame | None = None, on_error: str = "quarantine") -> DataFrame:
     """Classify, then write all rejects of the batches in one write (their
     partitions are replaced whole) and the new orders in another."""
     stored = store.activity(exclude_batches=batches)
@@ -112,6 +129,7 @@ def _insert_and_reject(store: LayeredStore, records: DataFrame, batches: list[st
                            ref, F.col("payload"))
         if more_rejects is not None:
             rejects = rejects.unionByName(more_rejects)
+        _check_on_error(rejects, on_error)
         store.write_batches("load_rejects", rejects)
         inserted = O.new_orders(classified, stored, now, firsts=firsts).sortWithinPartitions(
             "batch_id", "customer_id", "order_ts")
@@ -123,7 +141,7 @@ def _insert_and_reject(store: LayeredStore, records: DataFrame, batches: list[st
 
 
 def load_order_feed(store: LayeredStore, records: DataFrame, now: dt.datetime = NOW,
-                    customers: DataFrame | None = None) -> DataFrame:
+                    customers: DataFrame | None = None, on_error: str = "quarantine") -> DataFrame:
     """Validate the feed, write rejects, append new orders per batch; return them.
 
     Stored orders are the seed plus every other loaded batch, so a replay of
@@ -134,7 +152,7 @@ def load_order_feed(store: LayeredStore, records: DataFrame, now: dt.datetime =
     batches = _batches(feed)
     customers = store.customers() if customers is None else customers
     return _insert_and_reject(store, feed, batches, customers, now,
-                              ("batch_id", "file_name", "pos"), ("file_name", "pos"))
+                              ("batch_id", "file_name", "pos"), ("file_name", "pos"), on_error=on_error)
 
 
 def land_order_documents(store: LayeredStore, docs: DataFrame) -> DataFrame:
@@ -146,7 +164,7 @@ def land_order_documents(store: LayeredStore, docs: DataFrame) -> DataFrame:
 
 
 def load_order_xml(store: LayeredStore, docs: DataFrame, now: dt.datetime = NOW,
-                   customers: DataFrame | None = None) -> DataFrame:
+                   customers: DataFrame | None = None, on_error: str = "quarantine") -> DataFrame:
     """Land documents, quarantine malformed ones whole, then validate, reject
     and insert their orders as the feed load does; return the new orders."""
     landed = land_order_documents(store, docs)
@@ -158,7 +176,8 @@ def load_order_xml(store: LayeredStore, docs: DataFrame, now: dt.datetime = NOW,
     records = X.xml_records(landed)
     customers = store.customers() if customers is None else customers
     return _insert_and_reject(store, records, batches, customers, now, ("batch_id", "doc_id", "pos"),
-                              ("doc_id", "pos"), _rejects(bad, CONTEXT_ORDERS, ("file_name", "doc_id"), F.col("payload")))
+                              ("doc_id", "pos"), _rejects(bad, CONTEXT_ORDERS, ("file_name", "doc_id"), F.col("payload")),
+                              on_error)
 
 
 # --- marts ----------------------------------------------------------------------------------

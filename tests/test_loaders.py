@@ -268,3 +268,30 @@ def test_fetch_pages_stops_after_the_first_empty_page(spark):
 
     with pytest.raises(Exception):
         PG.fetch_pages(spark, broken, "api", "cust-1", T0, wave=2).count()
+
+
+def test_on_error_raise_fails_before_core_writes(spark):
+    import pytest
+
+    ts = "2025-06-01T10:00:00Z"
+    recs = spark.createDataFrame([_rec(0, "ok1", "user-1", ts, "like", "0", "0"),
+                                  _rec(1, "bad", "user-1", "junk", "like", "0", "0")], REC_SCHEMA)
+    store = LayeredStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store.create_tables()
+    with pytest.raises(J.RejectedRecords):
+        J.load_order_feed(store, recs, customers=_customers(spark), on_error="raise")
+    assert store.table("order_activity").count() == 0 and store.table("load_rejects").count() == 0
+    good = recs.where(F.col("pos") == 0)
+    assert J.load_order_feed(store, good, customers=_customers(spark), on_error="raise").count() == 1
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    recs = O.feed_records(tables.order_records(spark, sf001))
+    customers, stored = tables.customers(spark, sf001), tables.activity(spark, sf001)
+
+    def run(n):
+        cl = O.classify_orders(recs.repartition(n), customers.repartition(n), NOW)
+        return (sorted(O.insert_new_orders(cl, stored.repartition(n), NOW).collect()),
+                sorted(O.order_rejects(cl, stored, NOW).collect()))
+
+    assert run(1) == run(13)
