@@ -133,19 +133,22 @@ def score_rollup(rollup: DataFrame, as_of, config: ScoreConfig = DEFAULT_SCORE,
 
     df = rollup.withColumn("_has", has).withColumn(
         "_age", F.unix_micros(_as_of_col(as_of)) - F.unix_micros(F.col("last_activity")))
-    # Capped parts as exact integers. Reference mode: a null count or sum is
-    # skipped by the minimum, so its capped part is the cap itself.
+    # Capped parts as exact integers. A missing count or sum (no activity)
+    # takes its cap in reference mode, where the minimum skips nulls, and 0
+    # in zero mode. The null test is explicit: least() itself skips nulls.
     fill_f = 0 if zero else config.freq_cap
     fill_e = 0 if zero else config.engage_cap
     fill_m = 0 if zero else money_units
+
+    def capped(col: str, cap: Column, fill: int, scale: int = 1) -> Column:
+        value = F.least(F.col(col), cap) * F.lit(scale) if scale != 1 else F.least(F.col(col), cap)
+        return F.when(F.col(col).isNull(), F.lit(fill)).otherwise(value.cast("long")).cast("long")
+
     df = df.select(
         "*",
-        F.coalesce(F.least(F.col("freq_90d"), F.lit(config.freq_cap)), F.lit(fill_f)).cast("long").alias("_f"),
-        F.coalesce(F.least(F.col("engage_90d"), F.lit(config.engage_cap)), F.lit(fill_e)).cast("long").alias("_e"),
-        F.coalesce(
-            (F.least(F.col("monetary_usd_180"), F.lit(config.monetary_cap).cast("decimal(35,8)"))
-             * F.lit(10 ** 8)).cast("long"),
-            F.lit(fill_m)).cast("long").alias("_m"),
+        capped("freq_90d", F.lit(config.freq_cap), fill_f).alias("_f"),
+        capped("engage_90d", F.lit(config.engage_cap), fill_e).alias("_e"),
+        capped("monetary_usd_180", F.lit(config.monetary_cap).cast("decimal(35,8)"), fill_m, 10 ** 8).alias("_m"),
         F.when(F.col("_has"), F.lit(window_micros) - F.least(F.col("_age"), F.lit(window_micros)))
          .otherwise(F.lit(0)).cast("long").alias("_r"),
     )

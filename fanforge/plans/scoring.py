@@ -149,9 +149,10 @@ def _fan_scores_sql(as_of: dt.datetime, zero: bool) -> str:
 j AS (
   SELECT c.customer_id, c.first_name, c.last_name, c.email, c.country, {counts},
          oa.last_us IS NOT NULL AS has, {t} - oa.last_us AS age,
-         coalesce(least(oa.freq_90d, 10), {fill_f})::HUGEINT AS f,
-         coalesce(least(oa.engage_90d, 10), {fill_f})::HUGEINT AS e,
-         coalesce(CAST(least(oa.monetary_usd_180, 500) * 100000000 AS HUGEINT), {fill_m}) AS m,
+         CASE WHEN oa.freq_90d IS NULL THEN {fill_f} ELSE least(oa.freq_90d, 10) END::HUGEINT AS f,
+         CASE WHEN oa.engage_90d IS NULL THEN {fill_f} ELSE least(oa.engage_90d, 10) END::HUGEINT AS e,
+         CASE WHEN oa.monetary_usd_180 IS NULL THEN {fill_m}
+              ELSE CAST(least(oa.monetary_usd_180, 500) * 100000000 AS HUGEINT) END::HUGEINT AS m,
          CASE WHEN oa.last_us IS NULL THEN 0 ELSE {d} - least({t} - oa.last_us, {d}) END::HUGEINT AS r
   FROM customer_snapshot c LEFT JOIN oa ON oa.customer_id = c.customer_id)
 SELECT customer_id, first_name, last_name, email, country,
