@@ -53,9 +53,9 @@ class ScoreConfig:
                        + w_engage * min(engage_90d / engage_cap, 1)
                        + w_recency * (1 - min(age_days / recency_days, 1)))
 
-    ``inactive`` chooses how customers without activity score: ``"reference"``
-    keeps the original behaviour, where null counts make each capped part 1
-    (so they score 85.00), and ``"zero"`` scores them 0.
+    ``inactive`` chooses how customers without activity score: ``"capped"``
+    (the default) takes each missing count or sum at its cap, so such a
+    customer scores 85.00 and counts as a fan; ``"zero"`` scores them 0.
     """
 
     w_freq: Fraction = Fraction(35, 100)
@@ -70,11 +70,11 @@ class ScoreConfig:
     recency_days: int = 90
     no_activity_days: int = 9999
     fan_threshold: Fraction = Fraction(60)
-    inactive: str = "reference"
+    inactive: str = "capped"
 
     def __post_init__(self):
-        if self.inactive not in ("reference", "zero"):
-            raise ValueError("inactive must be 'reference' or 'zero'")
+        if self.inactive not in ("capped", "zero"):
+            raise ValueError("inactive must be 'capped' or 'zero'")
         if self.w_freq + self.w_monetary + self.w_engage + self.w_recency != 1:
             raise ValueError("weights must sum to 1")
 

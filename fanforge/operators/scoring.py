@@ -134,7 +134,7 @@ def score_rollup(rollup: DataFrame, as_of, config: ScoreConfig = DEFAULT_SCORE,
     df = rollup.withColumn("_has", has).withColumn(
         "_age", F.unix_micros(_as_of_col(as_of)) - F.unix_micros(F.col("last_activity")))
     # Capped parts as exact integers. A missing count or sum (no activity)
-    # takes its cap in reference mode, where the minimum skips nulls, and 0
+    # takes its cap in capped mode, where the minimum skips nulls, and 0
     # in zero mode. The null test is explicit: least() itself skips nulls.
     fill_f = 0 if zero else config.freq_cap
     fill_e = 0 if zero else config.engage_cap

@@ -274,7 +274,7 @@ def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                          tables.order_xml(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------
+# --- The same results as SQL statements (DuckDB) ---------------------------------------------------
 
 LAND_CUSTOMER_PAGES_SQL = """SELECT source, batch_id, page_offset, ingested_at, payload FROM (
   SELECT source, batch_id, page_offset, payload,

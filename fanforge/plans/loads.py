@@ -195,7 +195,7 @@ def customer_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.customer_quality_report(_flat(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) ---------------------------------------------------
+# --- The same results as SQL statements (DuckDB) ---------------------------------------------------
 
 _STRIP = r"regexp_replace({0}, '^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$', '', 'g')"
 _FEED = "(SELECT DISTINCT ON (batch_id, file_name, pos) * FROM order_records)"

@@ -100,7 +100,7 @@ def approx_purchase_amount_quantiles(spark: SparkSession, data_dir: str) -> Data
     return A.approx_purchase_amount_quantiles(tables.activity(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results as SQL statements (DuckDB) -------------------------------------------------
 
 _PROFILE = "customer_id, first_name, last_name, email, phone_e164, country, state, city, postcode, dob"
 

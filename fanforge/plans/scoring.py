@@ -109,7 +109,7 @@ def approx_fanbase_medians(spark: SparkSession, data_dir: str, as_of: dt.datetim
         .cast("decimal(5,2)").alias("approx_median")))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- The same results as SQL statements (DuckDB) -------------------------------------------------
 
 def _us(value: dt.datetime) -> int:
     return round(value.timestamp() * 1_000_000)
