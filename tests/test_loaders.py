@@ -295,3 +295,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
                 sorted(O.order_rejects(cl, stored, NOW).collect()))
 
     assert run(1) == run(13)
+
+
+def test_read_documents_from_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    docs = {"a.xml": "<orders><order><order_id>A1</order_id><items> 2 </items></order>\n"
+                     "<order><order_id>A2</order_id></order></orders>",
+            "b.xml": "<orders><order><order_id>B1</order_id></order><order><order_id>B2"}
+    for name, text in docs.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    read = X.read_documents(spark, folder, "xml-1", T0)
+    rows = {r["file_name"]: r for r in read.collect()}
+    assert set(rows) == {"a.xml", "b.xml"} and rows["a.xml"]["payload"] == docs["a.xml"]
+    orders = sorted((r["pos"], r["order_id"], r["items"]) for r in X.extract_xml_orders(read).collect())
+    assert orders == [(0, "A1", "2"), (1, "A2", None)]
