@@ -83,7 +83,6 @@ def _rejects(df: DataFrame, context: str, coords: tuple[str, ...], payload) -> D
 
 def land_customer_pages(store: LayeredStore, pages: DataFrame, batches: list[str] | None = None) -> DataFrame:
     """Write each batch's pages into its landing partition; return the landed rows."""
-    store.create_tables()
     batches = _batches(pages) if batches is None else batches
     store.write_batches("customers_raw", PG.landing_pages(pages))
     return store.table("customers_raw").where(F.col("batch_id").isin(*batches))
@@ -147,7 +146,6 @@ def load_order_feed(store: LayeredStore, records: DataFrame, now: dt.datetime =
     Stored orders are the seed plus every other loaded batch, so a replay of
     these batches recomputes and rewrites the same partitions.
     """
-    store.create_tables()
     feed = O.feed_records(records)
     batches = _batches(feed)
     customers = store.customers() if customers is None else customers
@@ -157,7 +155,6 @@ def load_order_feed(store: LayeredStore, records: DataFrame, now: dt.datetime =
 
 def land_order_documents(store: LayeredStore, docs: DataFrame) -> DataFrame:
     """Write each batch's distinct documents into its landing partition before parsing."""
-    store.create_tables()
     batches = _batches(docs)
     store.write_batches("orders_activity_raw", X.landing_documents(docs))
     return store.table("orders_activity_raw").where(F.col("batch_id").isin(*batches))
@@ -186,7 +183,6 @@ def refresh_marts(store: LayeredStore, as_of: dt.datetime = NOW, config: ScoreCo
                   customers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Score every customer as of ``as_of``, summarise by country, publish both
     marts together; return (fan scores, fanbase) as published."""
-    store.create_tables()
     customers = store.customers() if customers is None else customers
     scores = S.customer_fan_scores(customers, store.activity(), currency_rates(store.spark), as_of, config)
     run = store.new_publication(as_of)
