@@ -260,9 +260,11 @@ def test_customer_upsert_over_every_landed_page(spark, sf001):
                                    "email_pos": None})
         if t["attrs"] != attrs:
             t["updated_at"] = now
-        if t["attrs"] is None or t["attrs"][2] != attrs[2]:
-            t["email_pos"] = i
         t["attrs"] = attrs
+    for i, (cid, attrs) in enumerate(records):
+        t = table[cid]
+        if t["email_pos"] is None and attrs[2] is not None and attrs[2] == t["attrs"][2]:
+            t["email_pos"] = i
     holders = defaultdict(list)
     for cid, t in table.items():
         if t["attrs"][2] is not None:
