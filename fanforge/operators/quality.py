@@ -135,18 +135,19 @@ def customer_quality_report(flat: DataFrame) -> DataFrame:
         F.count_if(F.col("f.changed")).alias("changed"))
 
 
-def top_active_customers(records: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` customer ids with the most feed records (stripped; null and '' skipped).
+def top_active_customers(records: DataFrame, n: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``n`` customer ids with the most feed records (stripped; null and '' skipped), estimated.
 
-    One pass with map-side combining: each partition reduces its rows to one
-    count per id before the shuffle, so the shuffle carries distinct ids, not
-    records, and the counts are exact. The top ``n`` is taken without a full
-    sort.
+    One pass with a frequent-items sketch (``approx_top_k``): every task
+    keeps at most ``tracked`` counters, and the sketches merge into one, so
+    memory stays bounded however many ids or records there are. Estimated
+    counts are within about 3.5 / ``tracked`` of the record total.
     """
     ids = records.select(strip(F.col("customer_external_id")).alias("customer_external_id"))
-    counts = (ids.where(F.col("customer_external_id").isNotNull() & (F.col("customer_external_id") != ""))
-              .groupBy("customer_external_id").agg(F.count(F.lit(1)).alias("records_est")))
-    return counts.orderBy(F.col("records_est").desc(), F.col("customer_external_id")).limit(n)
+    ids = ids.where(F.col("customer_external_id").isNotNull() & (F.col("customer_external_id") != ""))
+    top = ids.agg(F.expr(f"approx_top_k(customer_external_id, {n}, {tracked})").alias("_top"))
+    return top.select(F.explode("_top").alias("_t")).select(
+        F.col("_t.item").alias("customer_external_id"), F.col("_t.count").alias("records_est"))
 
 
 def arrival_lag_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -18,7 +18,6 @@ def test_rates_are_broadcast(spark, sf001):
 def test_ranking_is_top_k_not_a_full_sort(spark, sf001):
     assert "TakeOrderedAndProject" in _formatted(scoring.top_countries(spark, sf001))
     assert "TakeOrderedAndProject" in _formatted(reads.search_orders(spark, sf001))
-    assert "TakeOrderedAndProject" in _formatted(loads.approx_top_active_customers(spark, sf001))
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
