@@ -157,7 +157,10 @@ def rejected_records(classified: DataFrame, stored: DataFrame, firsts: DataFrame
     inserted from an earlier record in source order, is dropped silently.
     """
     invalid = classified.where(F.col("reason").isNotNull())
-    firsts = first_valid(classified, stored) if firsts is None else firsts
+    if firsts is None:
+        # Only the position of each id's first valid record is needed here.
+        firsts = (classified.where(F.col("reason").isNull()).groupBy("order_id")
+                  .agg(F.min("seq").alias("first_seq")))
     stored_ids = stored.select("order_id").withColumn("_stored", F.lit(True))
     joined = (invalid.join(firsts.select("order_id", F.col("first_seq").alias("_first_seq")), "order_id", "left")
               .join(stored_ids, "order_id", "left"))
@@ -190,7 +193,10 @@ def order_rejects(classified: DataFrame, stored: DataFrame, now: dt.datetime,
 def feed_records(records: DataFrame) -> DataFrame:
     """Feed rows with copies removed and ``seq`` = (received_at, file_name, pos).
 
-    Rows equal in (batch_id, file_name, pos) are copies of one record.
+    Rows equal in (batch_id, file_name, pos) are copies of one record, equal
+    in every column, so a distinct over the whole row removes them. That is a
+    hash aggregate with partial combining; keeping one row per key with
+    ``dropDuplicates`` would instead sort the whole feed.
     """
-    distinct = records.dropDuplicates(["batch_id", "file_name", "pos"])
+    distinct = records.distinct()
     return distinct.withColumn("seq", F.struct("received_at", "file_name", "pos"))

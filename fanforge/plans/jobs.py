@@ -250,7 +250,7 @@ def run_load_customer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_load_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(spark, data_dir, "load_order_feed")
-    return load_order_feed(store, tables.order_records(spark, data_dir),
+    return load_order_feed(store, tables.order_records(spark, data_dir, spread_scan=False),
                            customers=tables.customers(spark, data_dir))
 
 
@@ -266,8 +266,8 @@ def run_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(spark, data_dir, "daily_refresh")
-    return daily_refresh(store, tables.customer_pages(spark, data_dir), tables.order_records(spark, data_dir),
-                         tables.order_xml(spark, data_dir))
+    return daily_refresh(store, tables.customer_pages(spark, data_dir),
+                         tables.order_records(spark, data_dir, spread_scan=False), tables.order_xml(spark, data_dir))
 
 
 # --- The same results as SQL statements (DuckDB) ---------------------------------------------------

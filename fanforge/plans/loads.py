@@ -33,7 +33,7 @@ USER_KEY = PG.USER_KEY
 # --- order feed -------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.feed_records(tables.order_records(spark, data_dir))
+    return O.feed_records(tables.order_records(spark, data_dir, spread_scan=False))
 
 
 def _classified_feed(spark: SparkSession, data_dir: str, now: dt.datetime) -> DataFrame:

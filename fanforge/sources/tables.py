@@ -55,8 +55,11 @@ def activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_activity")
 
 
-def order_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "order_records"))
+def order_records(spark: SparkSession, data_dir: str, spread_scan: bool = True) -> DataFrame:
+    """The raw order feed; ``spread_scan=False`` when a shuffle (such as the
+    copy removal) follows at once and spreads the rows anyway."""
+    raw = read_table(spark, data_dir, "order_records")
+    return spread(raw) if spread_scan else raw
 
 
 def order_xml(spark: SparkSession, data_dir: str) -> DataFrame:
