@@ -100,7 +100,7 @@ def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime
     batches = _batches(pages)
     landed = land_customer_pages(store, pages, batches)
     base = store.customers(before=batches[0])
-    flat = PG.flatten_customers(PG.explode_customer_pages(PG.pages_until_empty(landed)))
+    flat = PG.flatten_customers(PG.explode_customer_pages(PG.pages_until_empty(landed, unique=True)))
     cleaned = C.clean_customers(flat).persist(StorageLevel.MEMORY_AND_DISK)
     table, rejects, held = C.upsert_with_rejects(base, cleaned, now)
     try:
@@ -245,7 +245,7 @@ def run_create_layered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_load_customer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(spark, data_dir, "load_customer_pages")
-    return load_customer_pages(store, tables.customer_pages(spark, data_dir))
+    return load_customer_pages(store, tables.customer_pages(spark, data_dir, spread_scan=False))
 
 
 def run_load_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def run_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(spark, data_dir, "daily_refresh")
-    return daily_refresh(store, tables.customer_pages(spark, data_dir),
+    return daily_refresh(store, tables.customer_pages(spark, data_dir, spread_scan=False),
                          tables.order_records(spark, data_dir, spread_scan=False), tables.order_xml(spark, data_dir))
 
 

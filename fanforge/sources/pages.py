@@ -42,15 +42,17 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.join(first, [*PAGE_KEY, "page_id"], "left_semi")
 
 
-def pages_until_empty(pages: DataFrame) -> DataFrame:
+def pages_until_empty(pages: DataFrame, unique: bool = False) -> DataFrame:
     """Pages of each pull up to and including its first empty page.
 
     A page is empty when its body has no users list or an empty one. The
     cut-off offset is one aggregate per (source, batch_id); the join back to
     the pages is against that small table, which adaptive execution
-    broadcasts.
+    broadcasts. ``unique=True`` says the pages are already one row per
+    (source, batch_id, page_offset), as landed pages are, and skips the copy
+    removal.
     """
-    counted = distinct_pages(pages).select(
+    counted = (pages if unique else distinct_pages(pages)).select(
         *PAGE_KEY, "page_id", "payload",
         F.coalesce(F.size(users_of(F.col("payload"))), F.lit(0)).cast("int").alias("user_count"),
         F.col("ingested_at"))

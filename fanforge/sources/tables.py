@@ -66,5 +66,7 @@ def order_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "order_xml"))
 
 
-def customer_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "customer_pages"))
+def customer_pages(spark: SparkSession, data_dir: str, spread_scan: bool = True) -> DataFrame:
+    """Landed customer pages; ``spread_scan=False`` when a shuffle follows at once."""
+    raw = read_table(spark, data_dir, "customer_pages")
+    return spread(raw) if spread_scan else raw
