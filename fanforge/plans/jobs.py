@@ -23,6 +23,7 @@ from fanforge.config import DEFAULT_SCORE, ScoreConfig, utc
 from fanforge.operators import customers as C
 from fanforge.operators import orders as O
 from fanforge.operators import scoring as S
+from fanforge.plans import scoring
 from fanforge.session import new_run_root
 from fanforge.sources import pages as PG
 from fanforge.sources import tables
@@ -280,3 +281,6 @@ LAND_CUSTOMER_PAGES_SQL = """SELECT source, batch_id, page_offset, ingested_at,
 
 LAND_ORDER_DOCUMENTS_SQL = """SELECT batch_id, file_name, min(received_at) AS received_at, payload
 FROM order_xml GROUP BY batch_id, file_name, payload"""
+
+# The published country mart holds the rows of the fanbase view.
+REFRESH_MARTS_SQL = scoring.FANBASE_BY_COUNTRY_SQL

@@ -284,3 +284,11 @@ d AS (SELECT *, CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1
         CAST(try_strptime(split_part(s, '-', 1) || '-' || lpad(split_part(s, '-', 2), 2, '0') || '-'
                           || lpad(split_part(s, '-', 3), 2, '0'), '%Y-%m-%d') AS DATE) END AS dob FROM b)
 SELECT source, batch_id, page_offset, pos, dob, birth_date IS NOT NULL AND dob IS NULL AS invalid FROM d"""
+
+_NOT_WS = "[^@" + T.STRIP_CHARS + "]"
+CLEAN_EMAILS_SQL = f"""{_FLAT_SQL},
+e AS (SELECT *, lower({_TRIM.format('email')}) AS t FROM flat)
+SELECT source, batch_id, page_offset, pos, email AS email_raw,
+       CASE WHEN email IS NULL OR email = '' THEN NULL
+            WHEN regexp_full_match(t, '{_NOT_WS}+@{_NOT_WS}+\\.{_NOT_WS}+') THEN t END AS email
+FROM e"""

@@ -27,3 +27,19 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF)
 def churn_risk_model(spark: SparkSession, data_dir: str, train_cutoff: dt.datetime = TRAIN_CUTOFF,
                      predict_cutoff: dt.datetime = PREDICT_CUTOFF) -> DataFrame:
     return M.churn_risk(tables.activity(spark, data_dir), train_cutoff, predict_cutoff)
+
+
+# Components as the smallest id reachable over shared-attribute links (DuckDB,
+# recursive closure over star edges; fine for small tables).
+CUSTOMER_IDENTITY_CLUSTERS_SQL = """WITH RECURSIVE
+k AS (SELECT customer_id, 'phone:' || phone_e164 AS key FROM customer_snapshot WHERE phone_e164 IS NOT NULL
+      UNION ALL
+      SELECT customer_id, 'person:' || lower(first_name) || chr(31) || lower(last_name) || chr(31) || CAST(dob AS VARCHAR)
+      FROM customer_snapshot WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND dob IS NOT NULL),
+hub AS (SELECT key, min(customer_id) AS hub FROM k GROUP BY key HAVING count(*) > 1),
+e AS (SELECT k.customer_id AS a, hub.hub AS b FROM k JOIN hub USING (key) WHERE k.customer_id <> hub.hub),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+reach(node, other) AS (SELECT a, a FROM u UNION SELECT u.b, r.other FROM reach r JOIN u ON u.a = r.node),
+comp AS (SELECT node, min(other) AS cluster_id FROM reach GROUP BY node)
+SELECT node AS customer_id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size
+FROM comp"""
