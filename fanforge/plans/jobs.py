@@ -284,3 +284,13 @@ FROM order_xml GROUP BY batch_id, file_name, payload"""
 
 # The published country mart holds the rows of the fanbase view.
 REFRESH_MARTS_SQL = scoring.FANBASE_BY_COUNTRY_SQL
+
+# A fresh store over the stored tables: empty landing, reject and mart tables,
+# six rates, and the stored customers and activity behind the live views.
+CREATE_LAYERED_TABLES_SQL = f"""SELECT * FROM (VALUES
+  ('customers_raw', 0), ('orders_activity_raw', 0), ('load_rejects', 0), ('currency_rates', 6),
+  ('customer_fan_score', 0), ('fanbase_by_country', 0)) t(name, rows)
+UNION ALL SELECT 'customer', count(*) FROM customer_snapshot
+UNION ALL SELECT 'v_customer_fan_score', count(*) FROM customer_snapshot
+UNION ALL SELECT 'order_activity', count(*) FROM order_activity
+UNION ALL SELECT 'v_fanbase_by_country', count(*) FROM ({scoring.FANBASE_BY_COUNTRY_SQL})"""
