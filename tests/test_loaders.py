@@ -110,6 +110,9 @@ def test_xml_extraction_matches_brute_force(spark, sf001):
          "<group><order><order_id>N1</order_id></order></group><order><order_id>B</order_id></order></orders>"),
         (901, "b.xml", "xml-1", T0, "<orders><order><order_id>T</order_id></order><order><order_id>U"),
         (902, "c.xml", "xml-1", T0, "<orders/>"),
+        (903, "d.xml", "xml-1", T0, "<?xml version='1.0' encoding='UTF-8'?>\n<orders>\n  <order>\n"
+         "    <order_id><![CDATA[ C&1 ]]></order_id>\n    <channel kind='x'>web</channel>\n"
+         "    <currency>US<!-- note -->D</currency>\n    <items>&#50;</items>\n  </order>\n</orders>\n"),
     ], "doc_id bigint, file_name string, batch_id string, received_at timestamp, payload string")
     docs = docs.unionByName(built)
     got = {}
