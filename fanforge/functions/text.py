@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 # White space as Python's str.strip() sees it: Unicode white space plus the
 # information separators U+001C to U+001F. Java regex syntax.
 _WS = r"\s\x1c-\x1f"
-STRIP_PATTERN = rf"(?U)^[{_WS}]+|[{_WS}]+\z"
 EMAIL_PATTERN = rf"(?U)^[^@{_WS}]+@[^@{_WS}]+\.[^@{_WS}]+\z"
 # Runs of cased letters (upper, lower, title case) and runs of anything else.
 CASED_RUNS_PATTERN = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"

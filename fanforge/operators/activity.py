@@ -133,16 +133,6 @@ def approx_purchase_amount_quantiles(activity: DataFrame, accuracy: int = 10_000
                       *[F.col("_q")[i].cast("decimal(12,2)").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p95"])])
 
 
-def top_keys(keys: DataFrame, key: str, n: int = 20) -> DataFrame:
-    """The ``n`` most frequent non-null values of ``key`` with their counts.
-
-    A partial aggregate counts keys on each task before the shuffle, so a hot
-    key costs one row per task; the top-k keeps ``n`` rows per task.
-    """
-    return (keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).cast("long").alias("records_est"))
-            .orderBy(F.col("records_est").desc(), F.col(key).asc()).limit(n))
-
-
 def late_loaded_activity(activity: DataFrame, late_days: int = 30) -> DataFrame:
     """Per month of activity: rows, rows loaded more than ``late_days`` after
     their activity time, their share, and the longest load delay in days.

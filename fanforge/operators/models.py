@@ -96,10 +96,6 @@ def rfm_segments(scores: DataFrame, k: int = 4) -> DataFrame:
 
 # --- churn -------------------------------------------------------------------------
 
-FEATURES = ("days_since_last", "days_since_first", "n_30", "n_90", "n_180", "n_all", "purchases_90",
-            "engage_90", "spend_180", "active_days_90")
-
-
 def churn_features(activity: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Per customer with activity at or before ``cutoff``: recency, tenure and
     activity counts over trailing windows, from rows at or before it only."""

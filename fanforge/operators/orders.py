@@ -30,8 +30,6 @@ from fanforge.sources.tables import ORDER_FIELDS
 REJECT_CONTEXT_ORDERS = "orders_xml"
 INSERTED_COLUMNS = ("order_id", "customer_id", "order_ts", "activity_type", "channel", "items",
                     "total_amount", "currency", "created_at")
-REJECT_COLUMNS = ("id", "batch_id", "file_name", "pos", "context", "natural_key", "reason", "payload",
-                  "rejected_at")
 
 
 def _ts(value: dt.datetime) -> Column:

@@ -17,8 +17,6 @@ from fanforge.functions.text import strip
 from fanforge.sources.pages import PAGE_KEY
 from fanforge.sources.tables import ORDER_FIELDS
 
-CUSTOMER_FIELDS = ("email", "first_name", "last_name", "country", "dob")
-
 
 def orphan_orders(records: DataFrame, customers: DataFrame) -> DataFrame:
     """Customer ids used by feed records that match no stored customer.

@@ -19,8 +19,6 @@ USER_SCHEMA = (
     "id string, firstName string, lastName string, email string, phone string, birthDate string, "
     "address struct<country:string, state:string, city:string, postalCode:string>"
 )
-FLAT_COLUMNS = ("customer_id", "first_name", "last_name", "email", "phone", "birth_date",
-                "country", "state", "city", "postcode")
 
 
 def users_of(payload: Column) -> Column:

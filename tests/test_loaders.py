@@ -55,6 +55,8 @@ def test_rule_order(spark):
                    6: "purchase_invalid_amount_items", 7: "non_purchase_has_amount_items",
                    8: "measure_out_of_range", 9: "unknown_customer", 10: "unknown_customer", 11: None,
                    12: "measure_out_of_range"}
+    from fanforge.config import ORDER_REASONS
+    assert set(out.values()) - {None} <= set(ORDER_REASONS)
 
 
 def test_first_valid_record_wins_and_shadowed_rejects(spark):
