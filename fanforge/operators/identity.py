@@ -71,3 +71,27 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "label").select(F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"),
                                             "cluster_size")
+
+
+def customer_merge_candidates(clusters: DataFrame, activity: DataFrame) -> DataFrame:
+    """Members of each probable-duplicate cluster with their activity, and the one to keep.
+
+    The kept account is the one with the most activity rows, then the latest
+    activity, then the smallest id. Everything is aggregates and joins on
+    the cluster id, never a window: one shared phone can make a cluster of a
+    large share of all customers, and partial aggregation splits such a
+    cluster over all tasks. Activity is counted per customer before the join.
+    """
+    per = (activity.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+           .agg(F.count(F.lit(1)).alias("activities"), F.max("order_ts").alias("last_activity")))
+    j = clusters.join(per, "customer_id", "left").withColumn(
+        "activities", F.coalesce(F.col("activities"), F.lit(0)).cast("long"))
+    # Structs compare field by field with nulls lowest, so the maximum is the
+    # most activity, then the latest activity (none counts as oldest).
+    rank = F.struct(F.col("activities"), F.col("last_activity"))
+    best = j.groupBy("cluster_id").agg(F.max(rank).alias("_best"))
+    keep = (j.join(best, "cluster_id").where(rank.eqNullSafe(F.col("_best")))
+            .groupBy("cluster_id").agg(F.min("customer_id").alias("_keep")))
+    return j.join(keep, "cluster_id").select(
+        "cluster_id", "customer_id", "cluster_size", "activities", "last_activity",
+        (F.col("customer_id") == F.col("_keep")).alias("keep"))

@@ -20,6 +20,11 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.customer_identity_clusters(tables.customers(spark, data_dir))
 
 
+def customer_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    clusters = I.customer_identity_clusters(tables.customers(spark, data_dir))
+    return I.customer_merge_candidates(clusters, tables.activity(spark, data_dir))
+
+
 def rfm_segments(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     return M.rfm_segments(customer_fan_scores(spark, data_dir, as_of))
 
@@ -43,3 +48,11 @@ reach(node, other) AS (SELECT a, a FROM u UNION SELECT u.b, r.other FROM reach r
 comp AS (SELECT node, min(other) AS cluster_id FROM reach GROUP BY node)
 SELECT node AS customer_id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size
 FROM comp"""
+
+CUSTOMER_MERGE_CANDIDATES_SQL = f"""WITH c AS ({CUSTOMER_IDENTITY_CLUSTERS_SQL}),
+a AS (SELECT customer_id, count(*) AS n, max(order_ts) AS last_activity FROM order_activity
+      WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT c.cluster_id, c.customer_id, c.cluster_size, CAST(coalesce(a.n, 0) AS BIGINT) AS activities, a.last_activity,
+       row_number() OVER (PARTITION BY c.cluster_id ORDER BY coalesce(a.n, 0) DESC, a.last_activity DESC NULLS LAST,
+                          c.customer_id) = 1 AS keep
+FROM c LEFT JOIN a USING (customer_id)"""

@@ -119,3 +119,15 @@ def test_arrival_lag_quantiles_within_rank_bounds(spark, sf001):
             hi = sum(v <= r[col] for v in values)
             target = q * len(values)
             assert lo - (0.01 * len(values) + 1) <= target <= hi + 0.01 * len(values) + 1
+
+
+def test_merge_candidates_keep_the_busiest_latest_then_smallest(spark):
+    from fanforge.operators.identity import customer_merge_candidates
+    clusters = spark.createDataFrame(
+        [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 2), ("e", "d", 2)],
+        "customer_id string, cluster_id string, cluster_size bigint")
+    acts = spark.createDataFrame(
+        [("o1", "b", T0), ("o2", "c", T0 + dt.timedelta(days=1)), ("o3", "x", T0)],
+        "order_id string, customer_id string, order_ts timestamp")
+    got = {r["customer_id"]: (r["activities"], r["keep"]) for r in customer_merge_candidates(clusters, acts).collect()}
+    assert got == {"a": (0, False), "b": (1, False), "c": (1, True), "d": (0, True), "e": (0, False)}
