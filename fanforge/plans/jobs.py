@@ -99,6 +99,8 @@ def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime
     rejected record fails the load after landing and before any core write.
     """
     batches = _batches(pages)
+    if not batches:
+        return store.customers()
     landed = land_customer_pages(store, pages, batches)
     base = store.customers(before=batches[0])
     flat = PG.flatten_customers(PG.explode_customer_pages(PG.pages_until_empty(landed, unique=True)))

@@ -326,3 +326,16 @@ def test_read_large_documents_element_by_element(spark):
         f.write(text)
     rows = sorted((r["order_id"], r["items"], r["channel"]) for r in X.read_large_documents(spark, folder).collect())
     assert rows == [("L1", "3", None), ("L2", None, None), ("N1", None, None)]
+
+
+def test_empty_inputs_load_nothing(spark):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    store = LayeredStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), f"{small}/customer_snapshot.parquet",
+                         f"{small}/order_activity.parquet")
+    pages = tables.customer_pages(spark, small).limit(0)
+    recs = tables.order_records(spark, small).limit(0)
+    docs = tables.order_xml(spark, small).limit(0)
+    assert J.load_customer_pages(store, pages).count() == tables.customers(spark, small).count()
+    assert J.load_order_feed(store, recs).count() == 0
+    assert J.load_order_xml(store, docs).count() == 0
+    assert store.table("load_rejects").count() == 0
