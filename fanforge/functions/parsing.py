@@ -60,8 +60,8 @@ def order_timestamp(raw: Column) -> tuple[Column, Column]:
 
     status is ``ok`` for a valid timestamp with an offset (ts is the
     instant), ``no_offset`` for a valid one without an offset or a bare date
-    (ts null), and ``invalid`` otherwise (ts null). The date must exist;
-    24:00:00 is the next midnight; fractions keep six digits.
+    (ts null), and ``invalid`` otherwise (ts null). The date must exist in
+    years 1 to 9999; 24:00:00 is the next midnight; fractions keep six digits.
     """
     s = strip(raw)
     matched = F.coalesce(s.rlike(ORDER_TS_PATTERN), F.lit(False))
@@ -77,7 +77,8 @@ def order_timestamp(raw: Column) -> tuple[Column, Column]:
     sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_h, off_m = _int_or_zero(F.substring(off_digits, 1, 2)), _int_or_zero(F.substring(off_digits, 3, 2))
     off_ok = (off_h <= 23) & (off_m <= 59)
-    valid = matched & date.isNotNull() & time_ok & off_ok
+    # Year 0000 has no date in the calendar the loader's ISO parser uses.
+    valid = matched & date.isNotNull() & (year != "0000") & time_ok & off_ok
     local_micros = (F.unix_date(date).cast("long") * 86_400_000_000
                     + (hh.cast("long") * 3600 + mi * 60 + ss) * 1_000_000 + micros_frac)
     offset_micros = sign * (off_h.cast("long") * 3600 + off_m * 60) * 1_000_000

@@ -284,3 +284,42 @@ def test_customer_upsert_over_every_landed_page(spark, sf001):
         g = got[cid]
         assert tuple(g[n] for n in names) == t["attrs"], cid
         assert (g["created_at"], g["updated_at"]) == (t["created_at"], t["updated_at"]), cid
+
+
+def _ts_texts():
+    from hypothesis import strategies as st
+    return st.builds(
+        lambda y, mo, d, basic, sep, hh, mi, ss, frac, off, tail: (
+            f"{y}{'' if basic else '-'}{mo}{'' if basic else '-'}{d}"
+            + ("" if hh is None else f"{sep}{hh}" + ("" if mi is None else f"{'' if basic else ':'}{mi}"
+               + ("" if ss is None else f"{'' if basic else ':'}{ss}" + (frac or ""))))
+            + (off or "") + tail),
+        st.sampled_from(["0000", "0001", "1999", "2024", "9999"]),
+        st.sampled_from(["00", "01", "02", "12", "13"]), st.sampled_from(["00", "01", "28", "29", "30", "31", "32"]),
+        st.booleans(), st.sampled_from(["T", " ", "t", "_"]),
+        st.one_of(st.none(), st.sampled_from(["00", "09", "23", "24", "25"])),
+        st.one_of(st.none(), st.sampled_from(["00", "30", "59", "60"])),
+        st.one_of(st.none(), st.sampled_from(["00", "59", "60"])),
+        st.one_of(st.none(), st.sampled_from([".5", ",25", ".123456", ".000000", "."])),
+        st.one_of(st.none(), st.sampled_from(["Z", "z", "+02", "-0530", "+05:30", "+24:00", "-23:59", "+1"])),
+        st.sampled_from(["", "", "", " ", "x"]))
+
+
+def test_timestamp_parser_on_generated_forms(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from fanforge.functions import parsing as P
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(_ts_texts(), min_size=20, max_size=60))
+    def check(texts):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+        ts, status = P.order_timestamp(F.col("v"))
+        for r in df.select("i", ts.alias("ts"), status.alias("st")).collect():
+            want_status, want_ts = py_timestamp(texts[r["i"]])
+            assert r["st"] == want_status, texts[r["i"]]
+            if want_ts is not None:
+                assert r["ts"].replace(tzinfo=dt.timezone.utc) == want_ts, texts[r["i"]]
+
+    check()
