@@ -23,14 +23,15 @@ BIRTH_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 def birth_date(raw: Column) -> tuple[Column, Column]:
     """(dob, invalid) from birthDate text.
 
-    Stripped text year-month-day with a four-digit year and one- or two-digit
-    month and day naming a real date gives that date. Any other non-null text
-    gives null with invalid true; null gives null with invalid false.
+    Stripped text year-month-day with a four-digit year (0001 to 9999) and
+    one- or two-digit month and day naming a real date gives that date. Any
+    other non-null text gives null with invalid true; null gives null with
+    invalid false.
     """
     s = strip(raw)
     y, m, d = (F.regexp_extract(s, BIRTH_DATE_PATTERN, i) for i in (1, 2, 3))
     built = F.try_to_date(F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")), "yyyy-MM-dd")
-    dob = F.when(s.rlike(BIRTH_DATE_PATTERN), built)
+    dob = F.when(s.rlike(BIRTH_DATE_PATTERN) & (y != "0000"), built)
     return dob, raw.isNotNull() & dob.isNull()
 
 

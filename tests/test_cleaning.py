@@ -87,13 +87,13 @@ def test_clean_phone(spark):
 
 def test_birth_dates(spark):
     values = [None, "1996-05-30", "1996-5-3", " 1996-05-30 ", "1996", "30/05/1996", "1996-02-30", "2000-02-29",
-              "1900-02-29", "", "١٩٩٦-05-30"]
+              "1900-02-29", "", "١٩٩٦-05-30", "0000-01-01"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     dob, invalid = P.birth_date(F.col("v"))
     rows = df.select("i", dob.alias("d"), invalid.alias("bad")).orderBy("i").collect()
     want = [(None, False), (dt.date(1996, 5, 30), False), (dt.date(1996, 5, 3), False),
             (dt.date(1996, 5, 30), False), (None, True), (None, True), (None, True), (dt.date(2000, 2, 29), False),
-            (None, True), (None, True), (None, True)]
+            (None, True), (None, True), (None, True), (None, True)]
     assert [(r["d"], r["bad"]) for r in rows] == want
 
 
