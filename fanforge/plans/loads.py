@@ -280,7 +280,8 @@ WHERE s.last_seen_batch IS NULL OR s.last_seen_batch <> (SELECT max(batch_id) FR
 
 TYPE_BIRTH_DATES_SQL = f"""{_FLAT_SQL},
 b AS (SELECT *, {_TRIM.format('birth_date')} AS s FROM flat),
-d AS (SELECT *, CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN
+d AS (SELECT *, CASE WHEN regexp_full_match(s, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                         AND split_part(s, '-', 1) <> '0000' THEN
         CAST(try_strptime(split_part(s, '-', 1) || '-' || lpad(split_part(s, '-', 2), 2, '0') || '-'
                           || lpad(split_part(s, '-', 3), 2, '0'), '%Y-%m-%d') AS DATE) END AS dob FROM b)
 SELECT source, batch_id, page_offset, pos, dob, birth_date IS NOT NULL AND dob IS NULL AS invalid FROM d"""
