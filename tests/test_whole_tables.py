@@ -323,3 +323,27 @@ def test_timestamp_parser_on_generated_forms(spark):
                 assert r["ts"].replace(tzinfo=dt.timezone.utc) == want_ts, texts[r["i"]]
 
     check()
+
+
+def test_measure_parsers_on_generated_forms(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from fanforge.functions import parsing as P
+
+    piece = st.sampled_from(["", "+", "-", "0", "1", "9", "12", "_", "1_0", ".", ".5", "5.", "e", "E", "e-3", "e+2",
+                             "e1_0", "nan", "NaN", "inf", "-Infinity", "x", " ", ",", "1,299", "0x1p3", "1d", "00"])
+    text = st.lists(piece, min_size=1, max_size=4).map("".join)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.one_of(st.none(), text), min_size=20, max_size=60))
+    def check(texts):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+        out = df.select("i", P.items_value(F.col("v")).alias("items"), P.amount_value(F.col("v")).alias("amount"))
+        for r in out.collect():
+            t = texts[r["i"]]
+            assert r["items"] == py_items(t), t
+            want = py_amount(t)
+            assert (math.isnan(r["amount"]) and math.isnan(want)) or r["amount"] == want, t
+
+    check()
