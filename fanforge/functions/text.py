@@ -54,8 +54,10 @@ def clean_name(col: Column) -> Column:
     Null or '' gives null; a blank name gives ''.
     """
     runs = F.regexp_extract_all(strip(col), F.lit(CASED_RUNS_PATTERN), 0)
-    titled = F.array_join(F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)),
-                                                               F.lower(F.substring(r, 2, 1 << 30)))), "")
+    # A run holds no spaces, so initcap gives its first letter title case
+    # (Dž for dž, unlike upper) and lower-cases the rest; other runs pass
+    # through unchanged since they have no case.
+    titled = F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
     return _null_if_empty(col, titled)
 
 

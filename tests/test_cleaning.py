@@ -36,10 +36,20 @@ def py_email(s):
 
 
 def py_name(s):
+    import itertools
+    import unicodedata
+
     if s is None or s == "":
         return None
-    return "".join(run[:1].upper() + run[1:].lower() if run[0].isalpha() else run
-                   for run in re.findall(r"[^\W\d_]+|[\W\d_]+", s.strip()))
+
+    def cased(c):
+        return unicodedata.category(c) in ("Lu", "Ll", "Lt")
+
+    out = []
+    for is_cased, run in itertools.groupby(s.strip(), key=cased):
+        run = "".join(run)
+        out.append(run[:1].title() + run[1:].lower() if is_cased else run)
+    return "".join(out)
 
 
 def py_country(s):
@@ -53,6 +63,8 @@ EMAILS = [None, "", "  Kaka.Solves@Mail.TEST ", "no-at-sign.com", "two@@x.com",
           "x@nodot", "x@.com", "@x.com", "x@a.b", " Pad@Example.org ", "   ", "x@y.c\u001f",
           "UPPER@CASE.IO"]
 NAMES = [None, "", "   ", "o'brien", "anne-marie", "McDONALD", "a1b", "  kaka  ", "ÉLODIE", "jean  luc", "x"]
+# Letters whose title case differs from upper case, and uncased letters inside a name.
+ODD_NAMES = ["ǆuro", "ǅ", "ǈubica", "aªb", "中文name", "straße", "ΣΊΣΥΦΟΣ", "o'ǳ"]
 COUNTRIES = [None, "", "  ", "USA", "usa", " U.S.A ", "U.S.", "u.s.", "US", "U.S.A.", "united states",
              "United Kingdom", " France\n"]
 
@@ -72,6 +84,12 @@ def test_clean_name(spark):
     assert got == [py_name(n) for n in NAMES]
 
 
+def test_clean_name_title_cases_each_run(spark):
+    got = _apply(spark, ODD_NAMES, T.clean_name)
+    assert got == [py_name(n) for n in ODD_NAMES]
+    assert got[0] == "ǅuro"
+
+
 def test_clean_country(spark):
     got = _apply(spark, COUNTRIES, T.clean_country)
     assert got == [py_country(c) for c in COUNTRIES]
