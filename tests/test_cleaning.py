@@ -59,6 +59,7 @@ def py_country(s):
     return "United States" if t.upper() in ("USA", "U.S.A", "U.S.") else t
 
 
+# Made-up emails, names, countries and phones for the tests, including broken ones.
 EMAILS = [None, "", "  Kaka.Solves@Mail.TEST ", "no-at-sign.com", "two@@x.com", "a@b@c.com", "in ner@x.com",
           "x@nodot", "x@.com", "@x.com", "x@a.b", " Pad@Example.org ", "   ", "x@y.c\u001f",
           "UPPER@CASE.IO"]

@@ -32,6 +32,7 @@ def _customers(spark):
 
 
 def test_rule_order(spark):
+    # Made-up order records, one per rule, in rule order.
     ok_ts = "2025-06-01T10:00:00Z"
     rows = [
         _rec(0, None, "user-1", "junk", "refund", "0", "-1"),
@@ -106,6 +107,7 @@ def _py_extract(payload):
 
 def test_xml_extraction_matches_brute_force(spark, sf001):
     docs = tables.order_xml(spark, sf001)
+    # Made-up documents: repeats, nested and empty elements, a truncated (not well-formed) one, CDATA.
     built = spark.createDataFrame([
         (900, "a.xml", "xml-1", T0, "<orders><order id='1'><order_id> A1 </order_id><order_id>A2</order_id>"
          "<!-- c --><items/><total_amount>  </total_amount><junk>z</junk><currency>&amp;x</currency></order>"
@@ -159,6 +161,7 @@ def test_pages_until_empty_and_explode(spark):
 
 
 def test_upsert_last_record_wins(spark):
+    # Made-up stored customers and pages.
     stored = spark.createDataFrame([
         ("user-1", "Ann", "Lee", "ann@x.io", None, "France", None, None, None, None, T0, T0),
         ("user-5", "Bo", "Ng", "bo@x.io", None, "Peru", None, None, None, None, T0, T0),
@@ -304,6 +307,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
 def test_read_documents_from_files(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up XML files; b.xml is deliberately truncated.
     docs = {"a.xml": "<orders><order><order_id>A1</order_id><items> 2 </items></order>\n"
                      "<order><order_id>A2</order_id></order></orders>",
             "b.xml": "<orders><order><order_id>B1</order_id></order><order><order_id>B2"}

@@ -20,6 +20,7 @@ def _days_ago(days):
 
 
 def _inputs(spark):
+    # Made-up customers and activity with hand-computed scores.
     customers = spark.createDataFrame([
         ("user-1", None, None, None, "United States"), ("user-2", None, None, None, "United States"),
         ("user-3", None, None, None, "United States"), ("user-4", None, None, None, "India"),

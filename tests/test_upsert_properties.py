@@ -9,6 +9,7 @@ from fanforge.operators import customers as C
 
 NOW = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 T0 = dt.datetime(2025, 1, 1)
+# Made-up emails and cities for generated customers.
 EMAILS = st.sampled_from([None, "a@x.io", "b@x.io", "c@x.io"])
 CITIES = st.sampled_from([None, "Lyon", "Oslo"])
 RECORD_SCHEMA = ("source string, batch_id string, page_offset bigint, pos bigint, "
