@@ -54,12 +54,17 @@ def approx_active_customers_by_country_month(activity: DataFrame, customers: Dat
                                              rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct active customers per (month, country).
 
-    The sketch is merged across tasks instead of shuffling customer ids; the
-    country join happens on distinct (month, customer) pairs only.
+    Activity is reduced to one row per customer holding the set of months it
+    was active in (at most one entry per month of the data's span, so a busy
+    customer costs no more than a quiet one). Only those rows meet the
+    customer table, so the country join moves one row per customer instead of
+    one per customer and month; the months are then exploded and counted
+    with a mergeable sketch.
     """
-    pairs = activity.select(month_of("order_ts").alias("month"), "customer_id").distinct()
-    with_c = pairs.join(customers.select("customer_id", "country"), "customer_id", "left")
-    return with_c.groupBy("month", "country").agg(
+    months = activity.groupBy("customer_id").agg(F.collect_set(month_of("order_ts")).alias("_months"))
+    with_c = months.join(customers.select("customer_id", "country"), "customer_id", "left")
+    pairs = with_c.select(F.explode("_months").alias("month"), "country", "customer_id")
+    return pairs.groupBy("month", "country").agg(
         F.approx_count_distinct("customer_id", rsd).cast("long").alias("active_customers_est"))
 
 
