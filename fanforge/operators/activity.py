@@ -106,17 +106,19 @@ def currency_exposure(activity: DataFrame, rates: DataFrame) -> DataFrame:
 def customer_cohort_retention(activity: DataFrame) -> DataFrame:
     """Active customers per (first-activity month, months since).
 
-    Activity is reduced to distinct (customer, month) pairs first; the
-    cohort of each customer joins back on the same key.
+    Activity is reduced to one row per customer holding its set of active
+    months (bounded by the months the data spans), whose earliest entry is
+    the cohort; exploding the set gives the (cohort, offset) pairs with no
+    join back to the activity.
     """
-    months = (activity.where(F.col("customer_id").isNotNull())
-              .select("customer_id", month_of("order_ts").alias("month")).distinct())
-    cohort = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    joined = months.join(cohort, "customer_id")
+    per = (activity.where(F.col("customer_id").isNotNull())
+           .groupBy("customer_id").agg(F.collect_set(month_of("order_ts")).alias("_months"))
+           .select(F.array_min("_months").alias("cohort_month"), "_months"))
+    offsets = per.select("cohort_month", F.explode("_months").alias("month"))
     offset = F.months_between("month", "cohort_month").cast("int")
-    active = joined.groupBy("cohort_month", offset.alias("month_offset")).agg(
+    active = offsets.groupBy("cohort_month", offset.alias("month_offset")).agg(
         F.count(F.lit(1)).cast("long").alias("active"))
-    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("long").alias("cohort_size"))
+    sizes = per.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("long").alias("cohort_size"))
     return active.join(sizes, "cohort_month").select("cohort_month", "month_offset", "cohort_size", "active")
 
 
