@@ -9,9 +9,8 @@ third of all customers costs one edge per customer, not a square.
 Components are found by min-label propagation: every node starts with its
 own id, takes the smallest label among itself and its neighbours, then jumps
 to its label's label. The jump halves chain lengths, so few rounds are
-needed. Each round is two joins and one aggregate, and its result is
-checkpointed so lineage stays one round long and a lost executor costs one
-round at most.
+needed. Edges and the result of each round are checkpointed, so lineage stays
+one round long and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -36,32 +35,36 @@ def identity_keys(customers: DataFrame) -> DataFrame:
 
 
 def star_edges(keys: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) from each member to its group's smallest id."""
+    """Edges (src, dst) from each member to its group's smallest id."""
     hubs = keys.groupBy("key").agg(F.min("customer_id").alias("hub"), F.count(F.lit(1)).alias("_n"))
-    edges = (keys.join(hubs.where(F.col("_n") > 1), "key")
-             .where(F.col("customer_id") != F.col("hub"))
-             .select(F.col("customer_id").alias("src"), F.col("hub").alias("dst")))
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    return (keys.join(hubs.where(F.col("_n") > 1), "key")
+            .where(F.col("customer_id") != F.col("hub"))
+            .select(F.col("customer_id").alias("src"), F.col("hub").alias("dst")))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label): label is the smallest node id of the node's component."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
+    """(node, label) of every node of ``edges`` (src, dst): label is the smallest node id of its component.
+
+    Edges may be given in one direction only. They are checkpointed once, so
+    no round rebuilds them. Each round reads labels from a checkpoint, which
+    leaves adaptive execution free to split a label that many nodes share.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
+    labels = (edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_least"))
+              .select("node", F.least("node", "_least").alias("label")).checkpoint())
     for _ in range(max_rounds):
         neighbour = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-                     .select(F.col("src").alias("node"), "label"))
-        best = labels.unionByName(neighbour).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (best.join(best.select(F.col("node").alias("label"), F.col("label").alias("_up")), "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
+                     .select(F.col("src").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType)
+                             .alias("_old")))
+        best = (labels.withColumn("_old", F.col("label")).unionByName(neighbour)
+                .groupBy("node").agg(F.min("label").alias("label"), F.min("_old").alias("_old")).checkpoint())
+        if best.where(F.col("label") != F.col("_old")).isEmpty():
+            return best.select("node", "label")
+        ups = best.select(F.col("node").alias("label"), F.col("label").alias("_up"))
+        labels = (best.join(ups, "label", "left")
+                  .select("node", F.least("label", "_up").alias("label")).checkpoint())
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
