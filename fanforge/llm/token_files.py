@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -32,15 +33,17 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 4_096
 PERCENTILE = 90
-KNOWN_PIECES = 400_000
+# Pieces whose ids a worker keeps; a million take about 200 MB.
+KNOWN_PIECES = 1_000_000
 
 HEADER = np.dtype([("least", "<u4"), ("count", "<u2"), ("exceptions", "<u2"), ("width", "u1")])
 EXCEPTION = np.dtype([("place", "<u2"), ("high", "<u4")])
-# A space before a space or at the end does not start a piece of its own.
-LOOSE_SPACE = re.compile(r" (?:\s|$)")
+# Where white space comes singly, pieces start before each space and around each line break.
+WIDE_SPACE = re.compile(r"\s\s")
 PIECE_START = re.compile(r"(?= \S)")
 
 
+
 # Blocks -----------------------------------------------------------------------
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -85,8 +88,8 @@ def unpack(data: bytes, starts: list[int]) -> np.ndarray:
 class Encoder:
     """Encodes whole texts, each distinct piece between spaces once.
 
-    The tokenizer never joins what stands before a space with what follows it,
-    so a text's ids are those of its pieces, each with the space before it.
+    The tokenizer never joins what stands before a space with what follows it, nor
+    anything with a single line break, so a text's ids are those of its pieces.
     Special tokens in a text are ordinary text.
     """
 
@@ -97,16 +100,16 @@ class Encoder:
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if "\0" in text or LOOSE_SPACE.search(text):
+        if "\0" in text or WIDE_SPACE.search(text):
             pieces = PIECE_START.split(text)
-        else:  # the same pieces, found faster
-            pieces = text.replace(" ", "\0 ").split("\0")
-        new = list(set(pieces) - self.known.keys())
+        else:
+            pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        new = [p for p in set(pieces) if p not in self.known]
         if len(self.known) + len(new) > KNOWN_PIECES:
             self.known.clear()
             new = list(set(pieces))
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+            self.known[piece] = array("I", found.ids).tobytes()
         return b"".join(map(self.known.__getitem__, pieces))
 
 
