@@ -73,7 +73,7 @@ class LongestMatch:
     def total(self, words: list[bytes]) -> int:
         """The tokens of all words, each read with a space before it."""
         known = self.known
-        new = set(words) - known.keys()
+        new = [w for w in set(words) if w not in known]
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
             new = set(words)
