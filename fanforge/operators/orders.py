@@ -83,11 +83,12 @@ def reason_of(now: dt.datetime, known_customer: Column) -> Column:
 def classify_orders(records: DataFrame, customers: DataFrame, now: dt.datetime) -> DataFrame:
     """Typed records with ``reason`` (null when valid), one row per input row.
 
-    ``records`` holds the eight raw texts; the foreign-key check is a left
-    join to the distinct customer ids.
+    ``records`` holds the eight raw texts. The foreign-key check is a left join
+    to the customer ids, which are unique; without an aggregate between them and
+    the join, adaptive execution can split a customer with very many orders.
     """
     typed = type_orders(strip_fields(records))
-    ids = customers.select(F.col("customer_id").alias("_cid")).distinct().withColumn("_known", F.lit(True))
+    ids = customers.select(F.col("customer_id").alias("_cid")).withColumn("_known", F.lit(True))
     joined = typed.join(ids, typed["customer_external_id"] == ids["_cid"], "left")
     return joined.select(*typed.columns, reason_of(now, F.coalesce(F.col("_known"), F.lit(False))).alias("reason"))
 
@@ -152,9 +153,12 @@ def rejected_records(classified: DataFrame, stored: DataFrame, firsts: DataFrame
     """Invalid records that become rejects.
 
     An unknown_customer record whose order id is already stored, or was
-    inserted from an earlier record in source order, is dropped silently.
+    inserted from an earlier record in source order, is dropped silently. Only
+    those records are joined; the others, null order ids among them, pass by.
     """
     invalid = classified.where(F.col("reason").isNotNull())
+    others = invalid.where(F.col("reason") != "unknown_customer")
+    invalid = invalid.where(F.col("reason") == "unknown_customer")
     if firsts is None:
         # Only the position of each id's first valid record is needed here.
         firsts = (classified.where(F.col("reason").isNull()).groupBy("order_id")
@@ -162,9 +166,8 @@ def rejected_records(classified: DataFrame, stored: DataFrame, firsts: DataFrame
     stored_ids = stored.select("order_id").withColumn("_stored", F.lit(True))
     joined = (invalid.join(firsts.select("order_id", F.col("first_seq").alias("_first_seq")), "order_id", "left")
               .join(stored_ids, "order_id", "left"))
-    shadowed = (F.col("reason") == "unknown_customer") & (
-        F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("_first_seq") < F.col("seq")))
-    return joined.where(~F.coalesce(shadowed, F.lit(False))).select(*classified.columns)
+    shadowed = F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("_first_seq") < F.col("seq"))
+    return others.unionByName(joined.where(~F.coalesce(shadowed, F.lit(False))).select(*classified.columns))
 
 
 def order_rejects(classified: DataFrame, stored: DataFrame, now: dt.datetime,

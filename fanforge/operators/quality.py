@@ -86,12 +86,13 @@ def repeated_pages(pages: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
-def customers_missing_from_pull(stored: DataFrame, flat: DataFrame) -> DataFrame:
-    """Stored customers without a record in the latest batch (largest batch_id),
-    with the latest batch they were seen in, if any."""
+def customers_missing_from_pull(stored: DataFrame, flat: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored customers without a record in the latest batch (largest batch_id of
+    ``pages``), with the latest batch they were seen in, if any. A latest batch
+    that delivered no user at all misses every customer."""
     seen = (flat.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id").agg(F.max("batch_id").alias("last_seen_batch")))
-    latest = flat.agg(F.max("batch_id")).scalar()
+    latest = pages.agg(F.max("batch_id")).scalar()
     j = stored.select("customer_id", "country").join(seen, "customer_id", "left")
     return (j.where(F.col("last_seen_batch").isNull() | (F.col("last_seen_batch") != latest))
             .select("customer_id", "country", "last_seen_batch"))

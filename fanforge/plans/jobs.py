@@ -83,10 +83,12 @@ def _rejects(df: DataFrame, context: str, coords: tuple[str, ...], payload) -> D
 # --- customers ------------------------------------------------------------------------
 
 def land_customer_pages(store: LayeredStore, pages: DataFrame, batches: list[str] | None = None) -> DataFrame:
-    """Write each batch's pages into its landing partition; return the landed rows."""
+    """Add each batch's pages to its landing partition; return the batches' landed rows."""
     batches = _batches(pages) if batches is None else batches
-    store.write_batches("customers_raw", PG.landing_pages(pages))
-    return store.table("customers_raw").where(F.col("batch_id").isin(*batches))
+    held = store.batches("customers_raw", batches)
+    new = pages.select(*held.columns).join(held.select("batch_id", "page_id"), ["batch_id", "page_id"], "left_anti")
+    store.write_batches("customers_raw", PG.landing_pages(held.unionByName(new)))
+    return store.batches("customers_raw", batches)
 
 
 def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime = NOW,
@@ -94,7 +96,8 @@ def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime
     """Land, clean, quarantine and upsert one load of customer pages.
 
     The load's id is its largest batch id; its base is the newest snapshot of
-    an earlier load (or the seed), so a rerun writes the same snapshot.
+    an earlier load (or the seed), so a rerun gives the same snapshot, and one
+    after further pages of a batch arrived gives that of the whole batch.
     Returns the new customer table as written. With ``on_error="raise"`` a
     rejected record fails the load after landing and before any core write.
     """
@@ -108,8 +111,8 @@ def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime
     table, rejects, held = C.upsert_with_rejects(base, cleaned, now)
     try:
         _check_on_error(rejects, on_error)
-        store.write_batches("load_rejects", _rejects(rejects, CONTEXT_CUSTOMERS, ("source", "page_offset", "pos"),
-                                                     F.lit(None).cast("string")))
+        store.add_to_batches("load_rejects", _rejects(rejects, CONTEXT_CUSTOMERS, ("source", "page_offset", "pos"),
+                                                      F.lit(None).cast("string")), batches, "id")
         return store.write_customers(batches[-1], table)
     finally:
         for df in (cleaned, *held):
@@ -121,9 +124,12 @@ def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime
 def _insert_and_reject(store: LayeredStore, records: DataFrame, batches: list[str], customers: DataFrame,
                        now: dt.datetime, coords: tuple[str, ...], ref: tuple[str, ...],
                        more_rejects: DataFrame | None = None, on_error: str = "quarantine") -> DataFrame:
-    """Classify, then write all rejects of the batches in one write (their
-    partitions are replaced whole) and the new orders in another."""
-    stored = store.activity(exclude_batches=batches)
+    """Classify, then add all rejects to their batches, then the new orders.
+
+    Rejects are stored before any order, and neither is ever removed. So a run
+    repeated after a failure, or after later loads, ends with the same tables.
+    """
+    stored = store.activity()
     classified = O.classify_orders(records, customers, now).persist(StorageLevel.MEMORY_AND_DISK)
     firsts = O.first_valid(classified, stored).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -132,10 +138,10 @@ def _insert_and_reject(store: LayeredStore, records: DataFrame, batches: list[st
         if more_rejects is not None:
             rejects = rejects.unionByName(more_rejects)
         _check_on_error(rejects, on_error)
-        store.write_batches("load_rejects", rejects)
+        store.add_to_batches("load_rejects", rejects, batches, "id")
         inserted = O.new_orders(classified, stored, now, firsts=firsts).sortWithinPartitions(
             "batch_id", "customer_id", "order_ts")
-        store.write_batches("order_activity", inserted)
+        store.add_to_batches("order_activity", inserted, batches, "order_id")
     finally:
         firsts.unpersist()
         classified.unpersist()
@@ -146,8 +152,8 @@ def load_order_feed(store: LayeredStore, records: DataFrame, now: dt.datetime =
                     customers: DataFrame | None = None, on_error: str = "quarantine") -> DataFrame:
     """Validate the feed, write rejects, append new orders per batch; return them.
 
-    Stored orders are the seed plus every other loaded batch, so a replay of
-    these batches recomputes and rewrites the same partitions.
+    Stored orders are the seed plus every loaded batch, so a replay adds nothing
+    and a second delivery of a batch adds what is new in it.
     """
     feed = O.feed_records(records)
     batches = _batches(feed)
@@ -157,10 +163,12 @@ def load_order_feed(store: LayeredStore, records: DataFrame, now: dt.datetime =
 
 
 def land_order_documents(store: LayeredStore, docs: DataFrame) -> DataFrame:
-    """Write each batch's distinct documents into its landing partition before parsing."""
+    """Add each batch's distinct documents to its landing partition before parsing."""
     batches = _batches(docs)
-    store.write_batches("orders_activity_raw", X.landing_documents(docs))
-    return store.table("orders_activity_raw").where(F.col("batch_id").isin(*batches))
+    held = store.batches("orders_activity_raw", batches)
+    new = docs.select(*held.columns).join(held.select("batch_id", "doc_id"), ["batch_id", "doc_id"], "left_anti")
+    store.write_batches("orders_activity_raw", X.landing_documents(held.unionByName(new)))
+    return store.batches("orders_activity_raw", batches)
 
 
 def load_order_xml(store: LayeredStore, docs: DataFrame, now: dt.datetime = NOW,

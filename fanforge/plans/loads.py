@@ -184,7 +184,8 @@ def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_missing_from_pull(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.customers_missing_from_pull(tables.customers(spark, data_dir), _flat(spark, data_dir))
+    return Q.customers_missing_from_pull(tables.customers(spark, data_dir), _flat(spark, data_dir),
+                                         tables.customer_pages(spark, data_dir, spread_scan=False))
 
 
 def country_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +277,7 @@ CUSTOMERS_MISSING_FROM_PULL_SQL = f"""{_FLAT_SQL},
 seen AS (SELECT customer_id, max(batch_id) AS last_seen_batch FROM flat WHERE customer_id IS NOT NULL
          GROUP BY customer_id)
 SELECT c.customer_id, c.country, s.last_seen_batch FROM customer_snapshot c LEFT JOIN seen s USING (customer_id)
-WHERE s.last_seen_batch IS NULL OR s.last_seen_batch <> (SELECT max(batch_id) FROM flat)"""
+WHERE s.last_seen_batch IS NULL OR s.last_seen_batch <> (SELECT max(batch_id) FROM customer_pages)"""
 
 TYPE_BIRTH_DATES_SQL = f"""{_FLAT_SQL},
 b AS (SELECT *, {_TRIM.format('birth_date')} AS s FROM flat),

@@ -250,6 +250,33 @@ def test_restart_after_a_failed_write_equals_a_clean_run(spark):
     assert tables_of(failing) == tables_of(clean)
 
 
+def test_every_delivery_of_a_batch_is_kept(spark):
+    ts = "2025-06-01T10:00:00Z"
+    rows = [_rec(0, "a", "user-1", ts, "like", "0", "0"), _rec(1, "b", "user-1", ts, "like", "0", "0"),
+            _rec(2, "c", "user-1", "junk", "like", "0", "0"), _rec(3, "d", "user-1", "junk", "like", "0", "0")]
+    store = LayeredStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for part in (rows[::2], rows[1::2], rows[::2]):
+        J.load_order_feed(store, spark.createDataFrame(part, REC_SCHEMA), customers=_customers(spark))
+    assert sorted(r.order_id for r in store.table("order_activity").collect()) == ["a", "b"]
+    assert sorted(r.natural_key for r in store.table("load_rejects").collect()) == ["c", "d"]
+
+    pages = [_page(1, 0, [_user(1)]), _page(2, 10, [_user(2, email="two@x.io")]), _page(3, 20, [])]
+    for part in (pages[:1], pages):  # an interrupted pull, then the full one
+        J.load_customer_pages(store, spark.createDataFrame(part, PAGE_SCHEMA))
+    assert sorted(r.customer_id for r in store.customers().collect()) == ["user-1", "user-2"]
+
+
+def test_documents_are_judged_whole(spark):
+    order = "<orders><order><order_id>1</order_id></order></orders>"
+    texts = {order: True, f"\ufeff{order}": True, f"{order}\n<!-- end --> ": True, f"{order}junk": False,
+             f"{order}{order}": False, "<orders><order>": False, "<orders/>": True}
+    docs = spark.createDataFrame([(i, "f", "b", T0, t) for i, t in enumerate(texts)],
+                                 "doc_id long, file_name string, batch_id string, received_at timestamp, payload string")
+    report = X.xml_document_report(docs).orderBy("doc_id").collect()
+    assert [r.well_formed for r in report] == list(texts.values())
+    assert [r.orders for r in report] == [1, 1, 1, 0, 0, 0, 0]
+
+
 def test_fetch_pages_stops_after_the_first_empty_page(spark):
     import json
 
