@@ -82,21 +82,33 @@ CALLING_CODES = (
 )
 
 
+# Calling codes of one and two digits; every other code has three. None begins another.
+SHORT_CODES = (
+    "1", "7", "20", "27", "30", "31", "32", "33", "34", "36", "39", "40", "41", "43", "44", "45", "46", "47", "48", "49",
+    "51", "52", "53", "54", "55", "56", "57", "58", "60", "61", "62", "63", "64", "65", "66", "81", "82", "84", "86",
+    "90", "91", "92", "93", "94", "95", "98",
+)
+# Codes whose national numbers may start with 0 in international form too.
+ZERO_KEPT = ("39", "225", "241", "242", "378")
+# National numbers of countries without lengths above, so that code and number have 15 digits at most.
+ANY_LENGTH = (4, 12)
+
+
 def clean_phone(col: Column, plan=CALLING_CODES) -> Column:
     """International number to E.164 (+digits), else null.
 
     The number must start with '+'; spaces, dots, dashes, slashes and
-    parentheses are dropped; the rest must be digits whose calling code is in
-    ``plan`` and whose national part has an allowed length. This is a
-    structural check, not a full numbering-plan validation: national formats,
-    extensions and vanity numbers give null.
+    parentheses are dropped; the rest must be digits with a calling code. The
+    length of the national part is that of ``plan``, or any usual one for codes
+    not in it. This is a structural check, not a full numbering-plan validation:
+    national formats, extensions and vanity numbers give null.
     """
     s = strip(col)
     digits = F.regexp_replace(F.substring(s, 2, 1 << 30), r"[\s().\-/]", "")
-    ok = s.startswith("+") & digits.rlike(r"^[0-9]{4,15}\z")
-    valid = F.lit(False)
-    for code, lo, hi in plan:
-        national = F.substring(digits, len(code) + 1, 1 << 30)
-        valid = valid | (digits.startswith(code) & F.length(national).between(lo, hi)
-                         & ~national.startswith("0"))
-    return F.when(col.isNotNull() & ok & valid, F.concat(F.lit("+"), digits))
+    code = F.regexp_extract(digits, f"^({'|'.join(SHORT_CODES)}|[2-9][0-9][0-9])", 1)
+    national = F.substring(digits, F.length(code) + 1, F.lit(1 << 30))
+    lengths = F.create_map(*[x for c, low, high in plan for x in (F.lit(c), F.array(F.lit(low), F.lit(high)))])
+    allowed = F.coalesce(F.try_element_at(lengths, code), F.array(*map(F.lit, ANY_LENGTH)))
+    ok = (s.startswith("+") & digits.rlike(r"^[0-9]{4,15}\z") & (code != "")
+          & F.length(national).between(allowed[0], allowed[1]) & (~national.startswith("0") | code.isin(*ZERO_KEPT)))
+    return F.when(col.isNotNull() & ok, F.concat(F.lit("+"), digits))

@@ -187,3 +187,10 @@ def test_strip_matches_python(spark):
     spaces = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
     values = [None, "", spaces, spaces + "a b" + spaces, "​x​", " é ", "x\n"]
     assert _apply(spark, values, T.strip) == [None if v is None else v.strip() for v in values]
+
+
+def test_phones_of_any_country(spark):
+    cases = {"+39 06 6982 1234": "+390669821234", "+354 555 1234": "+3545551234", "+856 20 5555 1234": "+8562055551234",
+             "+44 020 7946 0958": None, "+0 123 4567": None, "+1 212 555 0100": "+12125550100", "+1 212": None}
+    df = spark.createDataFrame(list(cases.items()), "raw string, want string")
+    assert all(r.got == r.want for r in df.select("want", T.clean_phone(F.col("raw")).alias("got")).collect())
