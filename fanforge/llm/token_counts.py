@@ -39,7 +39,7 @@ class LongestMatch:
                     self.children.append({})
                 node = below
             tokens.add(node)
-        if len(self.children[0].keys() & tokens) < 256 and any(b not in self.children[0] for b in range(256)):
+        if any(self.children[0].get(b) not in tokens for b in range(256)):
             raise ValueError("the vocabulary lacks single bytes")
         # fail: where to go on when no child fits; done: how many tokens that finishes.
         self.fail, self.done = [0] * len(self.children), [0] * len(self.children)
