@@ -10,7 +10,7 @@ has been reduced to at most one row per customer and month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanforge.operators.scoring import activity_in_usd
@@ -155,3 +155,28 @@ def late_loaded_activity(activity: DataFrame, late_days: int = 30) -> DataFrame:
                 F.count_if("_late").cast("long").alias("late_loaded"),
                 (F.count_if("_late") / F.count(F.lit(1))).cast("double").alias("late_share"),
                 F.max("_lag").cast("double").alias("max_delay_days")))
+
+
+def engagement_conversion(activity: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per engagement type and channel: engagements, those followed by a purchase of the same customer
+    within ``within_days``, and their share. A purchase at the same instant does not count.
+
+    The next purchase is looked for within the day, then in the first purchases of later days. So the
+    rows of a very active customer are spread by day, and only one row per day is ordered per customer.
+    """
+    day = 86_400_000_000
+    rows = activity.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "activity_type", "channel", F.unix_micros("order_ts").alias("at"))
+    rows = rows.withColumns({"day": F.floor(F.col("at") / day),
+                             "bought": F.when(F.col("activity_type") == "purchase", F.col("at"))})
+    later = Window.partitionBy("customer_id", "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    later_days = (Window.partitionBy("customer_id").orderBy(F.desc("day"))
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    days = rows.groupBy("customer_id", "day").agg(F.min("bought").alias("first")).select(
+        "customer_id", "day", F.last("first", ignorenulls=True).over(later_days).alias("next_day"))
+    engaged = (rows.withColumn("same_day", F.min("bought").over(later))
+               .where(F.col("activity_type").isin("wishlist", "review", "like")).join(days, ["customer_id", "day"]))
+    converted = F.coalesce("same_day", "next_day") - F.col("at") <= within_days * day
+    return engaged.groupBy("activity_type", "channel").agg(
+        F.count(F.lit(1)).alias("engagements"), F.count_if(converted).alias("converted"),
+        (F.count_if(converted) / F.count(F.lit(1))).alias("share"))

@@ -208,6 +208,11 @@ def customer_rejects(cleaned: DataFrame, stored: DataFrame, now: dt.datetime) ->
     return _reject_rows(_record_rejects(cleaned).unionByName(_email_rejects(records, losers)), now)
 
 
+def with_user_records(rejects: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the rejected user's own JSON text as ``payload``, so that a bad record can be mended."""
+    return rejects.join(users.select(*USER_KEY, F.col("user_json").alias("payload")), list(USER_KEY))
+
+
 def duplicate_emails(stored: DataFrame, records: DataFrame, now: dt.datetime) -> DataFrame:
     """Emails that more than one customer would hold after the merge: the
     number of holders, the one that keeps it, and all holders sorted."""

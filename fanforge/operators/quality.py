@@ -163,3 +163,15 @@ def arrival_lag_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFra
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"), q.alias("_q")).select(
         "batch_id", "records", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def late_activity_by_channel(records: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per batch and channel: records with a valid offset timestamp, those received more than
+    ``late_days`` after their activity, and their share."""
+    ts, status = P.order_timestamp(strip(F.col("order_ts")))
+    late = F.unix_micros("received_at") - F.unix_micros(ts) > late_days * 86_400_000_000
+    rows = records.select("batch_id", strip(F.col("channel")).alias("channel"), late.alias("_late"),
+                          status.alias("_status")).where(F.col("_status") == P.TS_OK)
+    return rows.groupBy("batch_id", "channel").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("_late").alias("late"),
+        (F.count_if("_late") / F.count(F.lit(1))).alias("share"))

@@ -106,13 +106,13 @@ def load_customer_pages(store: LayeredStore, pages: DataFrame, now: dt.datetime
         return store.customers()
     landed = land_customer_pages(store, pages, batches)
     base = store.customers(before=batches[0])
-    flat = PG.flatten_customers(PG.explode_customer_pages(PG.pages_until_empty(landed, unique=True)))
-    cleaned = C.clean_customers(flat).persist(StorageLevel.MEMORY_AND_DISK)
+    users = PG.explode_customer_pages(PG.pages_until_empty(landed, unique=True))
+    cleaned = C.clean_customers(PG.flatten_customers(users)).persist(StorageLevel.MEMORY_AND_DISK)
     table, rejects, held = C.upsert_with_rejects(base, cleaned, now)
     try:
         _check_on_error(rejects, on_error)
-        store.add_to_batches("load_rejects", _rejects(rejects, CONTEXT_CUSTOMERS, ("source", "page_offset", "pos"),
-                                                      F.lit(None).cast("string")), batches, "id")
+        store.add_to_batches("load_rejects", _rejects(C.with_user_records(rejects, users), CONTEXT_CUSTOMERS,
+                                                      ("source", "page_offset", "pos"), F.col("payload")), batches, "id")
         return store.write_customers(batches[-1], table)
     finally:
         for df in (cleaned, *held):

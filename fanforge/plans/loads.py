@@ -19,6 +19,7 @@ from fanforge.functions import parsing as P
 from fanforge.functions import text as T
 from fanforge.operators import customers as C
 from fanforge.operators import orders as O
+from fanforge.operators import phones
 from fanforge.operators import quality as Q
 from fanforge.sources import pages as PG
 from fanforge.sources import tables
@@ -93,6 +94,11 @@ def reject_summary(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -
     return Q.reject_summary(cl, rejects)
 
 
+def late_activity_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of feed records that arrive more than 30 days late, per batch and channel."""
+    return Q.late_activity_by_channel(_feed(spark, data_dir))
+
+
 def order_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.order_id_conflicts(_feed(spark, data_dir), tables.activity(spark, data_dir))
 
@@ -114,6 +120,18 @@ def load_order_xml(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -
     return O.insert_new_orders(cl, tables.activity(spark, data_dir), now)
 
 
+def xml_load_rejects(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """What the XML load sets aside: malformed documents whole, and each invalid order of the others."""
+    docs = tables.order_xml(spark, data_dir)
+    classified = O.classify_orders(X.xml_records(docs), tables.customers(spark, data_dir), now)
+    orders = O.order_rejects(classified, tables.activity(spark, data_dir), now, coords=("batch_id", "doc_id", "pos"))
+    malformed = X.malformed_documents(docs).select(
+        "doc_id", F.lit(None).cast("int").alias("pos"), "batch_id", F.lit(O.REJECT_CONTEXT_ORDERS).alias("context"),
+        F.col("file_name").alias("natural_key"), F.lit("malformed_document").alias("reason"), "payload",
+        F.lit(now).cast("timestamp").alias("rejected_at"))
+    return malformed.unionByName(orders.select(*malformed.columns))
+
+
 # --- customer pages -------------------------------------------------------------
 
 def _kept_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +183,21 @@ def clean_phones(spark: SparkSession, data_dir: str) -> DataFrame:
                      T.clean_phone(F.col("phone")).alias("phone_e164"))
 
 
+def repair_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer phone checked against the numbering plan, national ones completed."""
+    repaired = phones.repair_phones(_flat(spark, data_dir), tables.read_table(spark, data_dir, "phone_plan"))
+    return repaired.select(*PG.PAGE_KEY, F.col("pos").cast("int").alias("pos"), F.col("phone").alias("phone_raw"),
+                           "e164", "status")
+
+
+def customer_rejects(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """What the customer load sets aside: one row per user record and reason, with the record as delivered."""
+    users = PG.explode_customer_pages(_kept_pages(spark, data_dir))
+    rejects = C.customer_rejects(C.clean_customers(PG.flatten_customers(users)), tables.customers(spark, data_dir), now)
+    return C.with_user_records(rejects, users).select(
+        *USER_KEY, "reason", "context", "natural_key", "payload", "rejected_at")
+
+
 def type_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     dob, invalid = P.birth_date(F.col("birth_date"))
     return _per_user(spark, data_dir, dob.alias("dob"), invalid.alias("invalid"))

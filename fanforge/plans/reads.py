@@ -92,6 +92,11 @@ def email_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.email_domain_counts(tables.customers(spark, data_dir))
 
 
+def engagement_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often wishlists, reviews and likes lead to a purchase within 30 days, per channel."""
+    return A.engagement_conversion(tables.activity(spark, data_dir))
+
+
 def late_loaded_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_loaded_activity(tables.activity(spark, data_dir))
 
@@ -183,3 +188,13 @@ LATE_LOADED_ACTIVITY_SQL = """SELECT CAST(date_trunc('month', order_ts AT TIME Z
          AS late_share,
        max((epoch_us(created_at) - epoch_us(order_ts)) / 86400000000.0) AS max_delay_days
 FROM order_activity GROUP BY 1"""
+
+
+ENGAGEMENT_CONVERSION_SQL = """WITH e AS (
+  SELECT activity_type, channel, EXISTS (
+    SELECT 1 FROM order_activity p WHERE p.customer_id = o.customer_id AND p.activity_type = 'purchase'
+    AND p.order_ts > o.order_ts AND p.order_ts <= o.order_ts + INTERVAL 720 HOUR) AS converted
+  FROM order_activity o WHERE customer_id IS NOT NULL AND activity_type IN ('wishlist', 'review', 'like'))
+SELECT activity_type, channel, count(*) AS engagements, count(*) FILTER (WHERE converted) AS converted,
+       count(*) FILTER (WHERE converted) / count(*) AS share
+FROM e GROUP BY activity_type, channel"""
