@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanforge.llm.texts import table
+from fanforge.llm.texts import kept, table
 
 UNKNOWN = "und"
 # What a dictionary is made of: at most this many documents of each language,
@@ -58,7 +58,7 @@ def language_samples(labelled: DataFrame, key: str = "doc_id", text: str = "text
 
 
 class Compressors:
-    def __init__(self, samples: list[tuple[str, str]], level: int = LEVEL, piece: int = PIECE_BYTES):
+    def __init__(self, samples: tuple[tuple[str, str], ...], level: int = LEVEL, piece: int = PIECE_BYTES):
         self.piece, self.by_lang = piece, {}
         for lang, sample in samples:
             if line := letters(sample):
@@ -85,7 +85,7 @@ def language(text: F.Column, samples: list[tuple[str, str]], margin: int = MARGI
 
     @F.arrow_udf("lang_pred string, score double, accepted boolean")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = Compressors(samples)
+        compressors = kept(Compressors, tuple(samples))
         for batch in batches:
             found = []
             for text in batch.to_pylist():

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,22 @@ LOWER = bytes.maketrans(UPPER, UPPER.lower())
 ALPHANUMERIC = bytes(
     b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).translate(LOWER))
 
+# What this Python worker keeps between tasks, by how it was made.
+_kept: dict[tuple, Any] = {}
+
+
+def kept(make: Callable, *args) -> Any:
+    """What ``make(*args)`` builds, kept for the worker's next tasks.
+
+    A worker keeps one such object. Spark reuses workers for later jobs, and
+    the vocabularies and caches of several operators would add up there.
+    """
+    key = (make, args)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a data folder, with Arrow batches bounded by bytes."""

@@ -12,13 +12,12 @@ import base64
 import os
 from collections import deque
 from collections.abc import Iterator
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanforge.llm.texts import table
+from fanforge.llm.texts import kept, table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Lengths of words seen before are kept, up to this many words in a worker.
@@ -82,7 +81,6 @@ class LongestMatch:
         return sum(map(known.__getitem__, words))
 
 
-@cache
 def longest_match(path: str) -> LongestMatch:
     with open(path, "rb") as lines:
         return LongestMatch(base64.b64decode(line.split()[0]) for line in lines)
@@ -94,7 +92,7 @@ def token_counts(text: F.Column, vocabulary: str | None = None) -> F.Column:
 
     @F.arrow_udf("n_words long, n_tokens long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = longest_match(path)
+        tokens = kept(longest_match, path)
         for batch in batches:
             words = [(t or b"").split() for t in batch.cast(pa.binary()).to_pylist()]
             yield pa.StructArray.from_arrays([pa.array(map(len, words), pa.int64()),

@@ -17,7 +17,6 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fanforge.llm.texts import table
+from fanforge.llm.texts import kept, table
 from fanforge.session import new_run_root
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -43,7 +42,6 @@ WIDE_SPACE = re.compile(r"\s\s")
 PIECE_START = re.compile(r"(?= \S)")
 
 
-
 # Blocks -----------------------------------------------------------------------
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -113,10 +111,9 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, pieces))
 
 
-@cache
 def encoder(path: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    return Encoder(path)
+    return kept(Encoder, path)
 
 
 # Files ------------------------------------------------------------------------
