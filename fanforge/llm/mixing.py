@@ -50,8 +50,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
               .withColumn("_left", F.sum("source_size").over(everything) - F.coalesce(F.sum("_most").over(before), F.lit(0)))
               .withColumn("_share", F.col("_left") / F.sum("_weight").over(onwards))
               .withColumn("_full", F.col("_full_at") <= F.col("_share")))
-    # The first source that is not full sets the share of all that follow.
-    share = F.min(F.when(~F.col("_full"), F.struct("_full_at", "_share"))).over(everything)["_share"]
+    # The first source that is not full sets the share of all that follow; theirs are smaller.
+    share = F.max(F.when(~F.col("_full"), F.col("_share"))).over(everything)
     target = F.when(F.col("_full"), F.col("_most").cast("double")).otherwise(share * F.col("_weight"))
     return ranked.withColumn("target", target).select("source", "source_size", "target")
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from fanforge.llm import language, mixing, quality
 
@@ -65,6 +66,13 @@ def test_mix_meets_its_targets(spark):
     assert max(abs(taken[s] - targets[s]) for s in targets) < 20  # half of the longest text
 
 
+@pytest.mark.parametrize("sizes, targets", [
+    ([100, 200], [100, 200]), ([100, 200, 300], [100, 200, 300]), ([100] * 6, [50, 100, 150] * 2), ([10, 200, 300], [30, 192, 288])])
+def test_targets_of_sources_that_fill_up_together(spark, sizes, targets):
+    rows = spark.createDataFrame(list(zip("abcdef", sizes)), "source string, source_size long")
+    assert [r.target for r in mixing.source_targets(rows).orderBy("source").collect()] == pytest.approx(targets)
+
+
 def test_empty_mix(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mixing.mixed(empty, mixing.word_count(empty.text)).collect() == []
