@@ -63,10 +63,11 @@ def random_strings(text: str, tokens: tiktoken.Encoding, least: float,
                    known: frozenset[str]) -> Iterator[tuple[str, int, int]]:
     for m in KEY_LIKE.finditer(text):
         run = m[0]
-        mixed = any(map(str.isdigit, run)) or not (run.islower() or run.isupper() or run.istitle())
-        if mixed and run not in known and not IDENTIFIERS.fullmatch(run) \
+        if run not in known and not IDENTIFIERS.fullmatch(run) \
                 and not DIGEST_NAMED.search(text, max(0, m.start() - 16), m.start()):
-            if len(run) <= least * len(tokens.encode_ordinary(run)):
+            # Vocabularies hold few words in capitals, so those are judged as if in lower case.
+            capitals = run.isupper() and not any(map(str.isdigit, run))
+            if len(run) <= least * len(tokens.encode_ordinary(run.lower() if capitals else run)):
                 yield "random", *m.span()
 
 

@@ -81,6 +81,15 @@ def test_secrets(spark):
     assert got[3:] == [[], [], [], [("random", 4, 28)], [], [], []]
 
 
+def test_random_letters_of_one_case_are_secrets_and_long_words_are_not(spark):
+    # The random strings are made up for the test.
+    keys = ["qzvkxwjpfgtbnhyrmdcl", "XQZJVKWPFHGTYBNRMDCLSKQZ", "Wqzjxkvpfhgtybnrmdclsk"]
+    words = ["counterrevolutionaries", "INTERNATIONALIZATION", "Donaudampfschifffahrtsgesellschaft", "Anticonstitutionnellement",
+             "DATENSCHUTZGRUNDVERORDNUNG", "TERMS_AND_CONDITIONS_OF_USE", "usr/local/share/applications"]
+    found = frame(spark, keys + words).select("doc_id", secrets.secrets(secrets.F.col("text")).alias("f")).orderBy("doc_id")
+    assert [[tuple(s) for s in r.f] for r in found.collect()] == [[("random", 0, len(k))] for k in keys] + [[]] * len(words)
+
+
 def test_token_counts_equal_greedy_matching(spark):
     pieces = [b"a", b"ab", b"abcde", b"bcd", b" ab", b"cdx", b"dd"] + [bytes([b]) for b in range(256)]
     matcher = token_counts.LongestMatch(iter(pieces))
