@@ -24,8 +24,11 @@ SAMPLE_DOCS = 64
 SAMPLE_CHARS = 1_000
 LEVEL = 9
 PIECE_BYTES = 4_096
-# Bytes by which the best language must beat the next one.
-MARGIN_BYTES = 1
+# The share of its compressed size by which the best language must beat the next one. Texts in
+# a language that was learned are nearly all above it, random letters and other languages below.
+MARGIN = 0.05
+# Texts with fewer bytes of words hold too little to tell whether any language fits.
+SHORT_BYTES = 60
 
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
@@ -74,12 +77,14 @@ class Compressors:
                       for rank, (lang, c) in enumerate(self.by_lang.items()))
 
 
-def language(text: F.Column, samples: list[tuple[str, str]], margin: int = MARGIN_BYTES) -> F.Column:
+def language(text: F.Column, samples: list[tuple[str, str]], margin: float = MARGIN,
+             short: int = SHORT_BYTES) -> F.Column:
     """lang_pred, score and accepted of a text.
 
     A null text, or one without a letter, is ``und`` with score 0 and rejected;
     so is every text if there are no samples. On equal sizes the language with
-    more labelled documents wins, but the text is rejected. The score is the
+    more labelled documents wins. A text that no language fits clearly better
+    than the next is rejected, unless it is too short to judge. The score is the
     winner's share when each byte saved doubles a language's weight.
     """
 
@@ -96,7 +101,7 @@ def language(text: F.Column, samples: list[tuple[str, str]], margin: int = MARGI
                 sizes = compressors.sizes(line)
                 best = sizes[0][0]
                 found.append((sizes[0][2], 1 / sum(2.0 ** max(best - s, -60) for s, _, _ in sizes),
-                              len(sizes) == 1 or sizes[1][0] - best >= margin))
+                              len(sizes) == 1 or len(line) < short or sizes[1][0] - best >= margin * best))
             columns = zip(*found) if found else ([], [], [])
             yield pa.StructArray.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))],

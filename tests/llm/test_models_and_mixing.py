@@ -30,6 +30,18 @@ def test_language_of_unseen_texts(spark):
     assert docs.limit(1).select(language.language(docs.text, []).alias("f")).first().f.lang_pred == "und"
 
 
+def test_texts_in_no_learned_language_are_rejected(spark):
+    rng = random.Random(3)
+    # Made-up text of random letters.
+    noise = lambda n: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n))
+    rows = [(i, sentence(rng, lang, 60), lang, None, 0.0) for i, lang in enumerate(list(SYLLABLES) * 10)]
+    samples = language.language_samples(spark.createDataFrame(rows, SCHEMA))
+    texts = [noise(n) for n in (50, 100, 500, 5_000) for _ in range(10)] + ["ka", "x", "lo ung", "12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = docs.select("doc_id", language.language(docs.text, samples).accepted).orderBy("doc_id").collect()
+    assert [r[1] for r in got] == [False] * 40 + [True] * 3 + [False]  # short texts with letters cannot be judged
+
+
 def test_grades_of_unseen_texts(spark):
     rng = random.Random(4)
     text = lambda g: sentence(rng, "aa", 40) + (" | $$ !! " * 10 if g == 1 else " nasty" if g == 0 else "")
