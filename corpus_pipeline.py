@@ -36,16 +36,19 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources have their target weights, shuffled within output shards."""
-    mixed = mixing.mixed(docs, mixing.word_count(F.col("text"))).withColumn("_shard", F.explode("mix.shards"))
-    return (mixed.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("_shard", "doc_id"))
-            .select(*COLUMNS))
+    """Repeat or drop documents so that sources have their target weights.
+
+    Each copy has its output shard, and its place in the random order of that shard.
+    """
+    mixed = mixing.mixed(docs, mixing.word_count(F.col("text")))
+    return (mixed.select(*COLUMNS, F.posexplode("mix.shards").alias("_copy", "shard"))
+            .select(*COLUMNS, "shard", F.xxhash64("shard", "_copy", "doc_id", "text").alias("place")))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and list every document's place in them."""
+    """Write the token files shard by shard, each in its random order, and list every document's place in them."""
     path = new_run_root(spark, "corpus-tokens")
-    token_files.write_token_files(docs, path)
+    token_files.write_token_files(docs, path, order=("shard", "place"))
     return token_files.read_token_files(spark, path)
 
 

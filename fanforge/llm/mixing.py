@@ -21,7 +21,9 @@ from fanforge.llm.texts import saved, table
 
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
+# There are 2**SHARD_LEVELS shards at least, and more once they would exceed SHARD_WORDS.
 SHARD_LEVELS = 4
+SHARD_WORDS = 1 << 26
 BLOCKS_PER_SHARD = 32
 SLICES = 4_096
 FILL_ROUNDS = 4
@@ -97,7 +99,7 @@ def fill(sized: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source",
-          weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, levels: int = SHARD_LEVELS) -> DataFrame:
+          weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, shard_words: int = SHARD_WORDS) -> DataFrame:
     """``docs`` with ``mix``: size, source_size, target, taken and shards.
 
     ``shards`` has one entry for each time the mix takes the document, so it is
@@ -119,6 +121,8 @@ def mixed(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "sou
     for _ in range(FILL_ROUNDS):
         wanted = saved(fill(sized, wanted), "mix-ranges")
 
+    words = targets.agg(F.sum("source_size")).first()[0] or 0
+    levels = max(SHARD_LEVELS, (words // shard_words).bit_length())
     # Quotas: blocks of about equal size, more of them for a source that gives more.
     block = F.sum("target").over(Window.partitionBy()) / ((1 << levels) * BLOCKS_PER_SHARD)
     blocks = F.greatest(F.lit(1), F.coalesce(F.ceil(F.try_divide(F.col("source_size"), block)), F.lit(1))).cast("int")

@@ -1,12 +1,11 @@
-"""Token ids in compact files, written and read in document order.
+"""Token ids in compact files, written and read in a given order of documents.
 
 Ids are stored in blocks by patched frame of reference: each block keeps its
 least id and the differences from it, packed at a width that fits most of them.
 The few that need more bits have the rest in a list of exceptions. Every record
 has the byte offsets of its blocks, so one block can be read alone.
 
-Spark writes the records as Parquet rows, in files that follow the order of
-document ids. So they work on any store Spark can write, and a task that is lost
+Spark writes the records as Parquet rows, in files that follow that order. So they work on any store Spark can write, and a task that is lost
 is simply run again.
 """
 
@@ -125,11 +124,11 @@ RECORD_DDL = ("shard int, first_id long, docs array<long>, lengths array<long>,
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, key: str = "doc_id",
-                      text: str = "text", end_id: int = END_ID) -> None:
+                      text: str = "text", end_id: int = END_ID, order: tuple[str, ...] = ()) -> None:
     """Write the ids of every text, each followed by ``end_id``, in ascending order of key.
 
-    A null or empty text is its end id alone. Rows with equal keys are ordered
-    by text. ``first_id`` of a record counts from the start of its shard.
+    ``order`` names columns to order by instead. A null or empty text is its end
+    id alone. Rows that are equal in order are ordered by key, then text. ``first_id`` of a record counts from the start of its shard.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     end = np.array([end_id], "<u4").tobytes()
@@ -146,7 +145,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
                     "lengths": [len(t) // 4 for t in texts], "block_starts": starts, "blocks": blocks}], RECORD)
                 first += len(ids)
 
-    ordered = docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key, text)
+    order = order or (key,)
+    ordered = (docs.select(*dict.fromkeys((key, text, *order))).repartitionByRange(*order)
+               .sortWithinPartitions(*dict.fromkeys((*order, key, text))).select(key, text))
     ordered.mapInArrow(encode, RECORD_DDL).write.option("compression", "none").parquet(path)
 
 
