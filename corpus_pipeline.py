@@ -24,9 +24,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
-    copies = saved(ngram_join.near_duplicates(docs).where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one document of each near-duplicate component, that with the smallest id.
+
+    Ids may be missing or repeated, so rows are told apart by a number, which is
+    saved with them to stay the same.
+    """
+    docs = saved(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")), "numbered-documents")
+    ranked = docs.select(F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_rank"), "text")
+    copies = ngram_join.near_duplicates(ranked, key="_rank").where("_rank != component_id").select("_rank._row")
+    return docs.join(saved(copies, "near-duplicates"), "_row", "left_anti").select(*COLUMNS)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,13 @@ def frame(spark, rows):
     return spark.createDataFrame([(i, text, None, source, len(text)) for i, text, source in rows], SCHEMA)
 
 
+def test_one_row_of_each_component_stays(spark):
+    a, b, c, d, e = map(some_text, range(5))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, d), (7, d), (8, e)]
+    kept = corpus_pipeline.remove_near_duplicates(spark, frame(spark, [(*r, "s") for r in rows]).repartition(3), "")
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted([(1, a), (2, b), (0, c), (7, d), (8, e)])
+
+
 def test_token_files_follow_the_shuffled_shards(spark):
     docs = frame(spark, [(i, some_text(i), "ab"[i % 10 == 0]) for i in range(300)])
     mixed = corpus_pipeline.mix_sources(spark, docs, "").localCheckpoint()
