@@ -19,9 +19,11 @@ from fanforge.llm.texts import kept, table
 
 UNKNOWN = "und"
 # What a dictionary is made of: at most this many documents of each language,
-# and this many characters of each. More sample text hardly adds accuracy.
+# and this many characters of each, in pieces from all over the text, since its
+# start may be a common header. More sample text hardly adds accuracy.
 SAMPLE_DOCS = 64
 SAMPLE_CHARS = 1_000
+SAMPLE_PIECES = 5
 LEVEL = 9
 PIECE_BYTES = 4_096
 # The share of its compressed size by which the best language must beat the next one. Texts in
@@ -43,6 +45,14 @@ def has_letter(text: str, line: bytes) -> bool:
     return bool(line) and (line.isascii() or any(map(str.isalpha, text)))
 
 
+def spread_sample(text: F.Column, key: F.Column, chars: int, pieces: int = SAMPLE_PIECES) -> F.Column:
+    """A text of at most ``chars`` characters, or one piece from each equal part of a longer one, placed by hash."""
+    part, size = F.floor(F.char_length(text) / pieces), chars // pieces
+    start = lambda i: i * part + F.pmod(F.xxhash64(key, i), F.greatest(part - size, F.lit(0)) + 1) + 1
+    spread = F.concat_ws(" ", *[F.substring(text, start(F.lit(i)).cast("int"), F.lit(size)) for i in range(pieces)])
+    return F.when(F.char_length(text) <= chars, text).otherwise(spread)
+
+
 def language_samples(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                      docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> list[tuple[str, str]]:
     """(language, sample text), the most frequent language first.
@@ -51,7 +61,7 @@ def language_samples(labelled: DataFrame, key: str = "doc_id", text: str = "text
     first ones by a hash of their key, so the choice does not depend on order.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    place = F.struct(F.xxhash64(key).alias("hash"), F.substring(text, 1, chars).alias("text"))
+    place = F.struct(F.xxhash64(key).alias("hash"), spread_sample(F.col(text), F.col(key), chars).alias("text"))
     counts = rows.groupBy(F.col(lang).alias("lang")).agg(F.count(F.lit(1)).alias("n"))
     chosen = (rows.select(F.col(lang).alias("lang"), place.alias("place"))
               .withColumn("rank", F.expr("row_number() over (partition by lang order by place.hash)"))

@@ -30,6 +30,17 @@ def test_language_of_unseen_texts(spark):
     assert docs.limit(1).select(language.language(docs.text, []).alias("f")).first().f.lang_pred == "und"
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    rng = random.Random(5)
+    header = sentence(rng, "aa", 300)
+    rows = [(i, header + " " + sentence(rng, lang, 1_000), lang, None, 0.0) for i, lang in enumerate(["bb", "cc"] * 10)]
+    samples = language.language_samples(spark.createDataFrame(rows, SCHEMA))
+    docs = spark.createDataFrame([(i, sentence(rng, lang, 40), lang) for i, lang in enumerate(["bb", "cc"] * 10)],
+                                 "doc_id long, text string, lang string")
+    got = docs.select("lang", language.language(docs.text, samples).alias("f")).collect()
+    assert all(r.f.lang_pred == r.lang and r.f.accepted for r in got)
+
+
 def test_texts_in_no_learned_language_are_rejected(spark):
     rng = random.Random(3)
     # Made-up text of random letters.
