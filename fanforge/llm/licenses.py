@@ -62,6 +62,14 @@ def occurrences(line: bytes, part: bytes) -> Iterator[int]:
         at = line.find(part, at + 1)
 
 
+def matches(line: bytes, pattern: regex.Pattern, start: int, end: int) -> Iterator[regex.Match]:
+    """All matches in order. The pattern finds the best one first, so the part before it is searched again."""
+    for m in pattern.finditer(line, start, end):
+        yield from matches(line, pattern, start, m.start())
+        yield m
+        start = m.end()
+
+
 def fuzzy_spans(line: bytes, wanted: Notice, errors: int = ERRORS) -> list[tuple[int, int, int]]:
     """(start, end, errors) of the notice in the line, leftmost first and not overlapping.
 
@@ -76,7 +84,7 @@ def fuzzy_spans(line: bytes, wanted: Notice, errors: int = ERRORS) -> list[tuple
         else:
             windows.append([at, end])
     return [(m.start(), m.end(), sum(m.fuzzy_counts)) for a, b in windows
-            for m in wanted.pattern.finditer(line, a, min(b, len(line)))]
+            for m in matches(line, wanted.pattern, a, min(b, len(line)))]
 
 
 FOUND = pa.struct([("n_words", pa.int64()), ("phrases", pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64())]))),

@@ -69,6 +69,12 @@ def test_license_phrases_and_fuzzy_notices(spark):
     assert len(got[4].notices) == 300 and got[5].notices == []
 
 
+def test_a_notice_with_errors_stays_beside_an_exact_one():
+    wanted = licenses.notice("mozilla public license", "mpl")
+    line = b" mozilla publik license mozilla public license mozila public license "
+    assert licenses.fuzzy_spans(line, wanted) == [(1, 23, 1), (24, 46, 0), (47, 68, 1)]
+
+
 def test_secrets(spark):
     # All credentials here are made up for the test.
     texts = ['password = "hunter22" é token:abc', "AKIA" + "Z9" * 8, "id " + "0f" * 12 + " " + "f" * 23, None, "",
