@@ -13,7 +13,7 @@ from fanforge.sources.tables import read_table
 
 # Texts go to Python in Arrow batches; this bounds a batch by its bytes, since
 # a batch of very long texts would otherwise take gigabytes.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 LOWER = bytes.maketrans(UPPER, UPPER.lower())

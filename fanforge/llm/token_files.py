@@ -12,9 +12,7 @@ is simply run again.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,23 +20,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fanforge.llm.texts import kept, table
+from fanforge.llm.texts import table, utf8
+from fanforge.llm.token_ids import encoder
 from fanforge.session import new_run_root
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 4_096
 PERCENTILE = 90
-# Pieces whose ids a worker keeps; a million take about 200 MB.
-KNOWN_PIECES = 1_000_000
 
 HEADER = np.dtype([("least", "<u4"), ("count", "<u2"), ("exceptions", "<u2"), ("width", "u1")])
 EXCEPTION = np.dtype([("place", "<u2"), ("high", "<u4")])
-# Where white space comes singly, pieces start before each space and around each line break.
-WIDE_SPACE = re.compile(r"\s\s")
-PIECE_START = re.compile(r"(?= \S)")
 
 
 # Blocks -----------------------------------------------------------------------
@@ -80,41 +73,6 @@ def unpack(data: bytes, starts: list[int]) -> np.ndarray:
     return np.concatenate([unpack_block(data, at) for at in starts]) if len(starts) else np.empty(0, np.uint32)
 
 
-# Ids --------------------------------------------------------------------------
-
-class Encoder:
-    """Encodes whole texts, each distinct piece between spaces once.
-
-    The tokenizer never joins what stands before a space with what follows it, nor
-    anything with a single line break, so a text's ids are those of its pieces.
-    Special tokens in a text are ordinary text.
-    """
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if "\0" in text or WIDE_SPACE.search(text):
-            pieces = PIECE_START.split(text)
-        else:
-            pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        new = [p for p in set(pieces) if p not in self.known]
-        if len(self.known) + len(new) > KNOWN_PIECES:
-            self.known.clear()
-            new = list(set(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = array("I", found.ids).tobytes()
-        return b"".join(map(self.known.__getitem__, pieces))
-
-
-def encoder(path: str) -> Encoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    return kept(Encoder, path)
-
-
 # Files ------------------------------------------------------------------------
 
 RECORD = pa.schema([("shard", pa.int32()), ("first_id", pa.int64()), ("docs", pa.list_(pa.int64())),
@@ -131,18 +89,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     id alone. Rows that are equal in order are ordered by key, then text. ``first_id`` of a record counts from the start of its shard.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded, first, shard = encoder(tokenizer), 0, TaskContext.get().partitionId()
         for batch in batches:
             if batch.num_rows:
-                texts = [encoded(t or "") + end for t in batch.column(1).to_pylist()]
-                ids = np.frombuffer(b"".join(texts), "<u4")
+                ids, lengths = encoded(utf8(batch.column(1)), end_id)
+                ids = np.frombuffer(ids, "<u4")
                 blocks, starts = pack(ids)
                 yield pa.RecordBatch.from_pylist([{
                     "shard": shard, "first_id": first, "docs": batch.column(0).to_pylist(),
-                    "lengths": [len(t) // 4 for t in texts], "block_starts": starts, "blocks": blocks}], RECORD)
+                    "lengths": lengths.tolist(), "block_starts": starts, "blocks": blocks}], RECORD)
                 first += len(ids)
 
     order = order or (key,)

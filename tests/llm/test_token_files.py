@@ -12,15 +12,14 @@ from tokenizers import Tokenizer
 from fanforge.llm import token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+PLAIN = Tokenizer.from_file(PATH)
 TEXTS = [None, "", " ", "  ", "\n", "a", " a", "a ", "a  b", "a\nb", "a\n\nb", "a \n b", "a\n", "it's 'x' I'll", "tab\tx \t y",
-         "nul\0 x\0y", "<|endoftext|> plain", "é à  ü x  y", "\x1c a\x1cb", "日本 語", "🙂 🙂🙂", "1 22 333", "... ,, (\"'s",
+         "nul\0 x\0y", "<|endoftext|> plain", "a  <|endoftext|>  b", "é à  ü x  y", "\x1c a\x1cb", "日本 語", "🙂 🙂🙂", "1 22 333", "... ,, (\"'s",
          "word " * 20_000, "same", "same"]
 
 
 def plain(texts):
-    tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
-    return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    return [e.ids for e in PLAIN.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 @given(st.lists(st.integers(0, 2**32 - 1), max_size=300), st.integers(0, 32))
@@ -39,7 +38,9 @@ def test_a_block_can_be_read_alone():
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=" \n\t\0\x1c aB'sé.,1<|", max_size=30))
 def test_pieces_give_the_ids_of_the_whole_text(text):
-    assert np.frombuffer(token_files.encoder(PATH)(text), "<u4").tolist() == plain([text])[0]
+    ids, counts = token_files.encoder(PATH)([b" a ", text.encode(), b"\n b"], 7)
+    want = [i + [7] for i in plain([" a ", text, "\n b"])]
+    assert np.frombuffer(ids, "<u4").tolist() == sum(want, []) and counts.tolist() == [*map(len, want)]
 
 
 def test_files_hold_every_document_in_order(spark, tmp_path):
