@@ -131,9 +131,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str, text: str, end_id: i
     """Each document's ids in pieces of ``room`` at most: where each starts, its length and checksum."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, number = encoder(tokenizer), TaskContext.get().partitionId() << 40
+        encode, number = encoder(tokenizer, end_id), TaskContext.get().partitionId() << 40
         for batch in batches:
-            ids, counts = encode(utf8(batch.column(1)), end_id)
+            ids, counts = encode(utf8(batch.column(1)))
             pieces = -(-counts // room)
             row = np.repeat(np.arange(len(counts)), pieces)
             piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)

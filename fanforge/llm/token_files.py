@@ -91,10 +91,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded, first, shard = encoder(tokenizer), 0, TaskContext.get().partitionId()
+        encoded, first, shard = encoder(tokenizer, end_id), 0, TaskContext.get().partitionId()
         for batch in batches:
             if batch.num_rows:
-                ids, lengths = encoded(utf8(batch.column(1)), end_id)
+                ids, lengths = encoded(utf8(batch.column(1)))
                 ids = np.frombuffer(ids, "<u4")
                 blocks, starts = pack(ids)
                 yield pa.RecordBatch.from_pylist([{

@@ -22,10 +22,14 @@ STARTS_WORD = np.zeros(256, bool)
 STARTS_WORD[0x21:0x7F] = STARTS_WORD[0xC3:0xF5] = True
 STARTS_WORD[0xE1:0xE4] = False
 ENDS_WORD = STARTS_WORD & (np.arange(256) < 0x80)
+ALPHANUMERIC = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
+# An apostrophe may belong to the letters after it, as in "it's".
+MARK = ENDS_WORD & ~ALPHANUMERIC & (np.arange(256) != ord("'"))
 
 
 def piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Where pieces start that a tokenizer never joins: before the last space between words, and around a single line break.
+    """Where pieces start that a tokenizer never joins: before the last space between words, around a single
+    line break, and between a letter or digit and a punctuation mark.
 
     ``texts`` are the places at which the texts start. Pieces may be longer than they need be, never shorter.
     """
@@ -36,7 +40,7 @@ def piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
     before[texts[texts < data.size]] = after[ends] = ord(" ")
     word = STARTS_WORD[after]
     line = (data == ord("\n")) & word & ENDS_WORD[before]
-    start = (data == ord(" ")) & word | line
+    start = (data == ord(" ")) & word | line | MARK[data] & ALPHANUMERIC[before]
     start[1:] |= line[:-1]
     start[texts[texts < data.size]] = True
     return np.flatnonzero(start)
@@ -49,34 +53,32 @@ class Encoder:
     is one piece, since white space before a special token counts differently.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, end_id: int):
+        self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
         special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(b"|".join(special) or rb"(?!)")
         self._forget()
 
     def _forget(self) -> None:
-        # Known pieces, their ids in a row, and where each piece's ids end there.
-        self.pieces, self.ids, self.ends = pa.array([], pa.binary()), b"", np.zeros(1, np.int64)
+        # Known pieces and the ids of each as bytes; the empty piece stands for the end of a text.
+        self.pieces = pa.array([b""])
+        self.ids = pa.array([np.array([self.end_id], "<u4").tobytes()])
 
-    def _ids(self, pieces: pa.Array) -> list[bytes]:
-        """The ids of each distinct piece, as bytes."""
-        at = pc.index_in(pieces, self.pieces)
-        if at.null_count:
-            new = pieces.filter(at.is_null())
-            found = self.tokenizer.encode_batch_fast(new.cast(pa.string()).to_pylist(), add_special_tokens=False)
-            found = [array("I", f.ids).tobytes() for f in found]
-            self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), self.ids + b"".join(found)
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(f) for f in found]))
-            at = pc.index_in(pieces, self.pieces)
-        at, known = at.to_numpy(), self.ids
-        ids = [known[a:b] for a, b in zip(self.ends[at].tolist(), self.ends[at + 1].tolist())]
-        if self.pieces.nbytes + len(self.ids) + self.ends.nbytes > KNOWN_BYTES:
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """Where each distinct piece stands among the known ones, once the new ones are added."""
+        if self.pieces.nbytes + self.ids.nbytes > KNOWN_BYTES:
             self._forget()
-        return ids
+        at = pc.index_in(pieces, self.pieces)
+        new = pieces.filter(at.is_null())
+        numbers = at.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        numbers[numbers < 0] = len(self.pieces) + np.arange(len(new))
+        found = self.tokenizer.encode_batch_fast(new.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        ids = pa.array([array("I", f.ids).tobytes() for f in found], pa.binary())
+        self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), pa.concat_arrays([self.ids, ids])
+        return numbers
 
-    def __call__(self, texts: list[bytes], end_id: int) -> tuple[bytes, np.ndarray]:
-        """The ids of all texts in a row, each text's followed by ``end_id``, and how many each has.
+    def __call__(self, texts: list[bytes]) -> tuple[bytes, np.ndarray]:
+        """The ids of all texts in a row, each text's followed by the end id, and how many each has.
 
         Ids are little-endian unsigned 32-bit integers.
         """
@@ -90,14 +92,14 @@ class Encoder:
         offsets = np.append(starts, data.size).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
         coded = pieces.dictionary_encode()
-        ids = self._ids(coded.dictionary) + [np.array([end_id], "<u4").tobytes()]
         text_ends = np.searchsorted(starts, bounds[1:])
-        codes = np.insert(coded.indices.to_numpy(), text_ends, len(ids) - 1)
-        ends = np.cumsum(np.array([len(i) // 4 for i in ids])[codes])
-        counts = np.diff(ends[text_ends + np.arange(len(texts))], prepend=0)
-        return b"".join([ids[code] for code in codes.tolist()]), counts
+        numbers = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
+        found = self.ids.take(pa.array(np.insert(numbers, text_ends, 0)))
+        _, places, ids = found.buffers()
+        ends = np.frombuffer(places, np.int32)[text_ends + np.arange(1, len(texts) + 1)] // 4
+        return ids.to_pybytes()[:4 * int(ends[-1])] if len(ends) else b"", np.diff(ends, prepend=0).astype(np.int64)
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, end_id: int) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    return kept(Encoder, path)
+    return kept(Encoder, path, end_id)

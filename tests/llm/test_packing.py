@@ -45,7 +45,7 @@ def test_exchanges_empty_a_sequence_that_best_fit_leaves():
 @settings(max_examples=50, deadline=None)
 @given(st.lists(st.sampled_from([*" \n\t\0\x1c\x85́ aBΣ'sé.,1<|", "<|endoftext|>"]), max_size=30).map("".join))
 def test_pieces_give_the_ids_of_the_whole_text(text):
-    ids, counts = encoder(PATH)([b"a ", text.encode(), b"\nb"], 7)
+    ids, counts = encoder(PATH, 7)([b"a ", text.encode(), b"\nb"])
     plain = [PLAIN.encode(t, add_special_tokens=False).ids + [7] for t in ("a ", text, "\nb")]
     assert np.frombuffer(ids, "<u4").tolist() == sum(plain, []) and counts.tolist() == [*map(len, plain)]
 

@@ -38,7 +38,7 @@ def test_a_block_can_be_read_alone():
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=" \n\t\0\x1c aB'sé.,1<|", max_size=30))
 def test_pieces_give_the_ids_of_the_whole_text(text):
-    ids, counts = token_files.encoder(PATH)([b" a ", text.encode(), b"\n b"], 7)
+    ids, counts = token_files.encoder(PATH, 7)([b" a ", text.encode(), b"\n b"])
     want = [i + [7] for i in plain([" a ", text, "\n b"])]
     assert np.frombuffer(ids, "<u4").tolist() == sum(want, []) and counts.tolist() == [*map(len, want)]
 
