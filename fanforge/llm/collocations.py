@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,17 +42,16 @@ class Shard:
     """Every phrase of up to three words of some text, with its count and hash."""
 
     def __init__(self, text: bytes):
-        self.text = text
         data = np.frombuffer(text, np.uint8)
         inside = (data != 32) & (data != 10)
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-        self.starts, self.ends = edges[::2], edges[1::2]
-        offsets = np.append(0, np.cumsum(self.ends - self.starts)).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(self.starts),
+        starts, ends = edges[::2], edges[1::2]
+        offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(starts),
                                       [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
-        self.words, hashes = words.indices.to_numpy().astype(np.int64), WordHashes()(words.dictionary.to_pylist())
-        self.hashes = hashes[self.words] if len(hashes) else np.empty(0, np.uint64)
-        self.pieces = np.searchsorted(np.flatnonzero(data == 10), self.starts)
+        self.distinct, self.words = words.dictionary, words.indices.to_numpy().astype(np.int64)
+        self.hashes = WordHashes()(self.distinct.to_pylist())[self.words]
+        self.pieces = np.searchsorted(np.flatnonzero(data == 10), starts)
 
     def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Per length: where each distinct phrase stands first, its count and its hash."""
@@ -62,13 +62,18 @@ class Shard:
                 ids = ids[:-1] * size + self.words[length - 1:]
                 hashes = mixed(hashes[:-1] * np.uint64(3) + self.hashes[length - 1:])
             at = np.flatnonzero(self.pieces[:len(ids)] == self.pieces[length - 1:])
-            _, first, numbers, counts = np.unique(ids[at], return_index=True, return_inverse=True, return_counts=True)
-            yield length, at[first], counts, hashes[at[first]]
+            numbers = pa.array(ids[at]).dictionary_encode().indices.to_numpy()
+            counts = np.bincount(numbers)
+            first = np.empty(len(counts), np.int64)
+            first[numbers[::-1]] = at[::-1]
+            yield length, first, counts, hashes[first]
             ids = np.full(len(ids), -1)
             ids[at] = numbers
 
-    def phrase(self, first: int, length: int) -> bytes:
-        return b" ".join(self.text[self.starts[first]:self.ends[first + length - 1]].split())
+    def texts(self, first: np.ndarray, length: int) -> pa.Array:
+        """The phrases of some length that start at the words ``first``."""
+        words = [self.distinct.take(pa.array(self.words[first + i])) for i in range(length)]
+        return pc.binary_join_element_wise(*words, b" ").cast(pa.string())
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -143,14 +148,14 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in shards(batches):
             found = Shard(text)
-            rows = [(0, b"", len(found.words))]
+            columns = [(0, pa.array([""]), [len(found.words)])]
             for length, first, counts, hashes in found.phrases():
                 bits = hashes.astype(np.uint32) >> np.uint32(32 - BITMAP_BITS)
-                maybe = np.flatnonzero(bitmap.value[bits >> 6] >> (bits & 63).astype(np.uint64) & np.uint64(1))
-                rows += [(length, found.phrase(at, length), n) for at, n in zip(first[maybe].tolist(), counts[maybe].tolist())]
-            sizes, phrases, counts = zip(*rows)
-            yield pa.record_batch({"lang": pa.array([lang] * len(rows)), "size": pa.array(sizes, pa.int32()),
-                                   "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "n": pa.array(counts, pa.int64())})
+                maybe = (bitmap.value[bits >> 6] >> (bits & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+                columns.append((length, found.texts(first[maybe], length), counts[maybe]))
+            for length, phrases, counts in columns:
+                yield pa.record_batch({"lang": pa.array([lang] * len(phrases), pa.string()), "size": np.full(len(phrases), length, np.int32),
+                                       "phrase": phrases, "n": pa.array(counts, pa.int64())})
 
     return (texts.mapInArrow(count, "lang string, size int, phrase string, n long")
             .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))

@@ -33,9 +33,9 @@ def test_collocations_equal_their_statement(spark, monkeypatch, shard_bytes):
 
 def test_a_shard_counts_phrases_within_pieces():
     shard = collocations.Shard(b"a b\na b\nb c\nc\n")
-    found = {(length, shard.phrase(at, length)): n for length, first, counts, _ in shard.phrases()
-             for at, n in zip(first, counts)}
-    assert found == {(1, b"a"): 2, (1, b"b"): 3, (1, b"c"): 2, (2, b"a b"): 2, (2, b"b c"): 1}
+    found = {phrase: n for length, first, counts, _ in shard.phrases()
+             for phrase, n in zip(shard.texts(first, length).to_pylist(), counts)}
+    assert found == {"a": 2, "b": 3, "c": 2, "a b": 2, "b c": 1}
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None)], [("en", "a b " * 3)]])
