@@ -172,17 +172,18 @@ def rejected_records(classified: DataFrame, stored: DataFrame, firsts: DataFrame
 
 def order_rejects(classified: DataFrame, stored: DataFrame, now: dt.datetime,
                   context: str = REJECT_CONTEXT_ORDERS, coords=("batch_id", "file_name", "pos"),
-                  firsts: DataFrame | None = None) -> DataFrame:
+                  firsts: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Quarantine rows for rejected records: context, natural key, reason,
     the eight texts as JSON and the rejection time.
 
     ``coords`` are the columns that place a record in its source; with
-    the context and reason they make the stable id.
+    the context and reason they make the stable id. ``carry`` names further
+    columns to keep.
     """
     rej = rejected_records(classified, stored, firsts)
     return rej.select(
         reject_id(F.lit(context), *[F.col(c) for c in coords], F.col("reason")).alias("id"),
-        *coords,
+        *coords, *carry,
         F.lit(context).alias("context"),
         F.col("order_id").alias("natural_key"),
         "reason",
@@ -191,6 +192,25 @@ def order_rejects(classified: DataFrame, stored: DataFrame, now: dt.datetime,
     )
 
 
+# Rules whose outcome depends on the stored customers or the time of the load.
+RETRIED_REASONS = ("unknown_customer", "order_ts_in_future")
+REJECTED_FIELDS = ", ".join(f"{f} string" for f in ORDER_FIELDS)
+SOURCE_REF = "received_at timestamp, file_name string, doc_id long, pos int"
+
+
+def rejected_as_records(rejects: DataFrame) -> DataFrame:
+    """Stored order rejects that may have become valid, as records in source order again.
+
+    Each keeps its reject's ``id`` and ``first_reason``.
+    """
+    retried = rejects.where(F.col("reason").isin(*RETRIED_REASONS))
+    records = retried.select("id", "batch_id", F.col("reason").alias("first_reason"),
+                             F.from_json("source_ref", SOURCE_REF).alias("_at"),
+                             F.from_json("payload", REJECTED_FIELDS).alias("_fields"))
+    return records.select("id", "batch_id", "first_reason",
+                          F.struct("_at.received_at", "_at.file_name", "_at.doc_id", "_at.pos", "batch_id").alias("seq"), "_fields.*")
+
+
 def feed_records(records: DataFrame) -> DataFrame:
     """Feed rows with copies removed and ``seq`` = (received_at, file_name, pos).
 

@@ -83,6 +83,11 @@ def rollup_by_customer(usd: DataFrame, as_of, config: ScoreConfig = DEFAULT_SCOR
     return _rollup(usd, ["customer_id"], as_of, config)
 
 
+def rollup_by_customer_and_load(usd: DataFrame, as_of, config: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """The rollup of what each ``load`` brought for each customer."""
+    return _rollup(usd, ["customer_id", "load"], as_of, config)
+
+
 def customer_activity_rollup(activity: DataFrame, rates: DataFrame, as_of: dt.datetime,
                              config: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
     """One row per customer_id of the activity table (null is one group).

@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanforge.config import DEFAULT_SCORE, ScoreConfig, utc
+from fanforge.operators import accounts as A
 from fanforge.operators import customers as C
+from fanforge.operators import identity as I
 from fanforge.operators import orders as O
 from fanforge.operators import scoring as S
-from fanforge.plans import scoring
+from fanforge.plans import models, scoring
 from fanforge.session import new_run_root
 from fanforge.sources import pages as PG
 from fanforge.sources import tables
@@ -32,6 +34,7 @@ from fanforge.sources.rates import currency_rates
 from fanforge.sources.store import LayeredStore
 
 NOW = utc(2026, 2, 1)
+RETRY_NOW = utc(2026, 3, 1)
 CONTEXT_CUSTOMERS = C.REJECT_CONTEXT_CUSTOMERS
 CONTEXT_ORDERS = O.REJECT_CONTEXT_ORDERS
 
@@ -76,7 +79,7 @@ def _check_on_error(rejects: DataFrame, on_error: str) -> None:
 
 def _rejects(df: DataFrame, context: str, coords: tuple[str, ...], payload) -> DataFrame:
     return df.select(
-        "id", F.to_json(F.struct(*coords)).alias("source_ref"), "natural_key", "reason",
+        "id", F.to_json(F.struct(*coords), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("source_ref"), "natural_key", "reason",
         payload.alias("payload"), "rejected_at", F.lit(context).alias("context"), "batch_id")
 
 
@@ -133,8 +136,8 @@ def _insert_and_reject(store: LayeredStore, records: DataFrame, batches: list[st
     classified = O.classify_orders(records, customers, now).persist(StorageLevel.MEMORY_AND_DISK)
     firsts = O.first_valid(classified, stored).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = _rejects(O.order_rejects(classified, stored, now, CONTEXT_ORDERS, coords, firsts), CONTEXT_ORDERS,
-                           ref, F.col("payload"))
+        rejects = _rejects(O.order_rejects(classified, stored, now, CONTEXT_ORDERS, coords, firsts, ("received_at",)),
+                           CONTEXT_ORDERS, ("received_at", *ref), F.col("payload"))
         if more_rejects is not None:
             rejects = rejects.unionByName(more_rejects)
         _check_on_error(rejects, on_error)
@@ -188,6 +191,50 @@ def load_order_xml(store: LayeredStore, docs: DataFrame, now: dt.datetime = NOW,
                               on_error)
 
 
+def retry_order_rejects(store: LayeredStore, now: dt.datetime, customers: DataFrame | None = None) -> DataFrame:
+    """Validate open order rejects again, and insert those that are valid by now.
+
+    Of several rejects with one order id the first in source order is inserted, unless the id
+    is stored already. Orders are written first, into a partition of this retry, then the
+    resolved rejects. A run repeated after a failure between the two writes the same orders
+    again; once both are written, a reject is never tried again. Returns the orders that
+    this retry inserted, with the reason they were first rejected for.
+    """
+    batch = f"retry-{now.astimezone(dt.timezone.utc):%Y%m%dT%H%M%S}"
+    customers = store.customers() if customers is None else customers
+    stored = store.activity(except_batch=batch)
+    tried = O.classify_orders(O.rejected_as_records(store.open_rejects(CONTEXT_ORDERS)), customers, now)
+    valid = tried.where(F.col("reason").isNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inserted = O.new_orders(valid, stored, now, carry=("id", "first_reason")).withColumn("batch_id", F.lit(batch))
+        store.write_batches("order_activity", inserted)
+        resolved = valid.join(inserted.select("id", F.lit(True).alias("_in")), "id", "left").select(
+            "id", "order_id", "first_reason", F.coalesce("_in", F.lit(False)).alias("inserted"),
+            F.lit(now).cast("timestamp").alias("resolved_at"), F.lit(batch).alias("batch_id"))
+        store.write_batches("resolved_rejects", resolved)
+    finally:
+        valid.unpersist()
+    reasons = store.batches("resolved_rejects", [batch]).where("inserted").select("order_id", "first_reason")
+    return store.loaded_activity([batch]).join(reasons, "order_id")
+
+
+# --- accounts -------------------------------------------------------------------------------
+
+def merge_customer_accounts(store: LayeredStore, root: str) -> tuple[LayeredStore, DataFrame]:
+    """Merge the probable duplicate accounts of each person into new tables below ``root``.
+
+    Returns a store over the merged customers and activity, and the redirect table,
+    which names the kept account of every merged one. The given store is not changed.
+    """
+    clusters = I.customer_identity_clusters(store.customers())
+    written = {name: f"{root.rstrip('/')}/{name}" for name in ("account_redirects", "customer", "order_activity")}
+    A.account_redirects(I.customer_merge_candidates(clusters, store.activity())).write.parquet(written["account_redirects"])
+    redirects = store.spark.read.parquet(written["account_redirects"])
+    A.merged_customers(store.customers(), redirects).write.parquet(written["customer"])
+    A.merged_activity(store.activity(), redirects).write.parquet(written["order_activity"])
+    return LayeredStore(store.spark, f"{root.rstrip('/')}/loads", written["customer"], written["order_activity"]), redirects
+
+
 # --- marts ----------------------------------------------------------------------------------
 
 def refresh_marts(store: LayeredStore, as_of: dt.datetime = NOW, config: ScoreConfig = DEFAULT_SCORE,
@@ -281,6 +328,22 @@ def run_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                          tables.order_records(spark, data_dir, spread_scan=False), tables.order_xml(spark, data_dir))
 
 
+def run_retry_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then the customer pages, then retry the feed's rejects a month later."""
+    store = seeded_store(spark, data_dir, "retry_order_rejects")
+    load_order_feed(store, tables.order_records(spark, data_dir, spread_scan=False))
+    load_customer_pages(store, tables.customer_pages(spark, data_dir, spread_scan=False))
+    return retry_order_rejects(store, RETRY_NOW)
+
+
+def run_merge_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the accounts of each person and score every person on the pooled activity."""
+    store = seeded_store(spark, data_dir, "accounts")
+    merged, redirects = merge_customer_accounts(store, new_run_root(spark, "merge_customer_accounts"))
+    scores = S.customer_fan_scores(merged.customers(), merged.activity(), currency_rates(spark), NOW)
+    return A.merged_persons(scores, merged.activity(), redirects)
+
+
 # --- The same results as SQL statements (DuckDB) ---------------------------------------------------
 
 LAND_CUSTOMER_PAGES_SQL = """SELECT source, batch_id, page_offset, ingested_at, payload FROM (
@@ -304,3 +367,17 @@ UNION ALL SELECT 'customer', count(*) FROM customer_snapshot
 UNION ALL SELECT 'v_customer_fan_score', count(*) FROM customer_snapshot
 UNION ALL SELECT 'order_activity', count(*) FROM order_activity
 UNION ALL SELECT 'v_fanbase_by_country', count(*) FROM ({scoring.FANBASE_BY_COUNTRY_SQL})"""
+
+# The scores of customers and activity once merged accounts are gone and their rows moved.
+MERGE_CUSTOMER_ACCOUNTS_SQL = f"""WITH member AS ({models.CUSTOMER_MERGE_CANDIDATES_SQL}),
+redirect AS (SELECT m.customer_id AS merged_id, k.customer_id AS kept_id
+             FROM member m JOIN member k ON k.cluster_id = m.cluster_id AND k.keep AND NOT m.keep),
+moved AS (SELECT a.* REPLACE (coalesce(kept_id, customer_id) AS customer_id)
+          FROM order_activity a LEFT JOIN redirect ON merged_id = customer_id),
+person AS (SELECT * FROM customer_snapshot WHERE customer_id NOT IN (SELECT merged_id FROM redirect)),
+score AS (WITH order_activity AS (FROM moved), customer_snapshot AS (FROM person)
+          SELECT * FROM ({scoring.CUSTOMER_FAN_SCORES_SQL}))
+SELECT customer_id, country, 1 + (SELECT count(*) FROM redirect WHERE kept_id = score.customer_id) AS accounts,
+       (SELECT count(*) FROM moved WHERE moved.customer_id = score.customer_id) AS activities,
+       recency_days, freq_90d, engage_90d, monetary_usd_180, fan_score
+FROM score"""
