@@ -215,10 +215,15 @@ def with_user_records(rejects: DataFrame, users: DataFrame) -> DataFrame:
 
 def duplicate_emails(stored: DataFrame, records: DataFrame, now: dt.datetime) -> DataFrame:
     """Emails that more than one customer would hold after the merge: the
-    number of holders, the one that keeps it, and all holders sorted."""
+    number of holders, the one that keeps it, and all holders sorted.
+
+    All held emails are compared, cleaned, whether a load or the stored table brought them.
+    """
     merged = merge_customers(stored, fold_records(records, stored), now)
-    return (ranked_email_holders(merged).groupBy("email")
-            .agg(F.count(F.lit(1)).cast("long").alias("holders"),
-                 F.min_by(F.col("customer_id"), F.col("_rank")).alias("owner"),
+    held = merged.withColumns({"email": T.clean_email(F.col("email")), "stored_email": T.clean_email(F.col("stored_email"))})
+    owner = F.col("stored_email").eqNullSafe(F.col("email"))
+    first = F.struct((~owner).alias("other"), "email_seq", "customer_id")
+    return (held.where(F.col("email").isNotNull()).groupBy("email")
+            .agg(F.count(F.lit(1)).cast("long").alias("holders"), F.min(first)["customer_id"].alias("owner"),
                  F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
             .where(F.col("holders") > 1))

@@ -75,6 +75,8 @@ def kmeans_segments(points: DataFrame, k: int = 4, seed: int = 7) -> tuple[DataF
         centers = new
         if moved <= 1e-12:
             break
+    else:
+        raise RuntimeError(f"centroids did not settle in {MAX_LLOYD_ROUNDS} rounds")
     return _assign(points, centers), centers
 
 

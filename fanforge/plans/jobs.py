@@ -178,17 +178,19 @@ def load_order_xml(store: LayeredStore, docs: DataFrame, now: dt.datetime = NOW,
                    customers: DataFrame | None = None, on_error: str = "quarantine") -> DataFrame:
     """Land documents, quarantine malformed ones whole, then validate, reject
     and insert their orders as the feed load does; return the new orders."""
-    landed = land_order_documents(store, docs)
     batches = _batches(docs)
-    bad = X.malformed_documents(landed).select(
+    parsed = X.parse_documents(X.distinct_documents(land_order_documents(store, docs))).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = X.malformed_documents(parsed).select(
         O.reject_id(F.lit(CONTEXT_ORDERS), F.col("batch_id"), F.col("doc_id"), F.lit("malformed_document")).alias("id"),
         "batch_id", "file_name", "doc_id", F.col("file_name").alias("natural_key"),
         F.lit("malformed_document").alias("reason"), "payload", F.lit(now).cast("timestamp").alias("rejected_at"))
-    records = X.xml_records(landed)
     customers = store.customers() if customers is None else customers
-    return _insert_and_reject(store, records, batches, customers, now, ("batch_id", "doc_id", "pos"),
-                              ("doc_id", "pos"), _rejects(bad, CONTEXT_ORDERS, ("file_name", "doc_id"), F.col("payload")),
-                              on_error)
+    try:
+        return _insert_and_reject(
+            store, X.parsed_records(parsed), batches, customers, now, ("batch_id", "doc_id", "pos"), ("doc_id", "pos"),
+            _rejects(bad, CONTEXT_ORDERS, ("file_name", "doc_id"), F.col("payload")), on_error)
+    finally:
+        parsed.unpersist()
 
 
 def retry_order_rejects(store: LayeredStore, now: dt.datetime, customers: DataFrame | None = None) -> DataFrame:

@@ -123,9 +123,10 @@ def load_order_xml(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -
 def xml_load_rejects(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:
     """What the XML load sets aside: malformed documents whole, and each invalid order of the others."""
     docs = tables.order_xml(spark, data_dir)
-    classified = O.classify_orders(X.xml_records(docs), tables.customers(spark, data_dir), now)
+    parsed = X.parse_documents(X.distinct_documents(docs))
+    classified = O.classify_orders(X.parsed_records(parsed), tables.customers(spark, data_dir), now)
     orders = O.order_rejects(classified, tables.activity(spark, data_dir), now, coords=("batch_id", "doc_id", "pos"))
-    malformed = X.malformed_documents(docs).select(
+    malformed = X.malformed_documents(parsed).select(
         "doc_id", F.lit(None).cast("int").alias("pos"), "batch_id", F.lit(O.REJECT_CONTEXT_ORDERS).alias("context"),
         F.col("file_name").alias("natural_key"), F.lit("malformed_document").alias("reason"), "payload",
         F.lit(now).cast("timestamp").alias("rejected_at"))

@@ -269,12 +269,19 @@ def test_every_delivery_of_a_batch_is_kept(spark):
 def test_documents_are_judged_whole(spark):
     order = "<orders><order><order_id>1</order_id></order></orders>"
     texts = {order: True, f"\ufeff{order}": True, f"{order}\n<!-- end --> ": True, f"{order}junk": False,
-             f"{order}{order}": False, "<orders><order>": False, "<orders/>": True}
+             f"{order}{order}": False, "<orders><order>": False, "<orders/>": True, "<orders/> junk": False,
+             f"<!-- </orders> -->{order}": True, "<orders><order><order_id><![CDATA[</orders>]]></order_id></order></orders>": True,
+             "<root><order/><group><order/><order/></group></root>": True, "<root><order/></root> junk": False, "": False,
+             "<orders><order><channel> a&amp;b<!-- x --> </channel><channel>c</channel><order/></order></orders>\n": True}
     docs = spark.createDataFrame([(i, "f", "b", T0, t) for i, t in enumerate(texts)],
                                  "doc_id long, file_name string, batch_id string, received_at timestamp, payload string")
     report = X.xml_document_report(docs).orderBy("doc_id").collect()
     assert [r.well_formed for r in report] == list(texts.values())
-    assert [r.orders for r in report] == [1, 1, 1, 0, 0, 0, 0]
+    roots = [ET.fromstring(text if good else "<none/>") for text, good in texts.items()]
+    assert [(r.orders, r.orders + r.nested_orders) for r in report] == [
+        (len(root.findall("order")), len(root.findall(".//order"))) for root in roots]
+    found = {(r.doc_id, r.pos): (r.order_id, r.channel) for r in X.extract_xml_orders(docs).collect()}
+    assert found[9, 0] == ("</orders>", None) and found[13, 0] == (None, "a&b")
 
 
 def test_fetch_pages_stops_after_the_first_empty_page(spark):
@@ -370,3 +377,13 @@ def test_empty_inputs_load_nothing(spark):
     assert J.load_order_feed(store, recs).count() == 0
     assert J.load_order_xml(store, docs).count() == 0
     assert store.table("load_rejects").count() == 0
+
+
+def test_stored_customers_that_share_an_email_are_reported(spark):
+    held = [("user-1", "a@x.test"), ("user-2", " A@x.test"), ("user-3", "b@x.test"), ("user-4", None)]
+    stored = spark.createDataFrame(held, "customer_id string, email string")
+    stored = stored.select("customer_id", *[F.col("email") if c == "email" else F.lit(None).cast("string").alias(c)
+                                            for c in C.ATTRIBUTES if c != "dob"], F.lit(None).cast("date").alias("dob"),
+                           F.lit(NOW).alias("created_at"), F.lit(NOW).alias("updated_at"))
+    records = stored.limit(0).withColumn("seq", F.lit(1))
+    assert [tuple(r) for r in C.duplicate_emails(stored, records, NOW).collect()] == [("a@x.test", 2, "user-1", ["user-1", "user-2"])]
