@@ -17,13 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanforge.llm.texts import alphanumeric_words, saved, table, utf8
+from fanforge.llm.texts import alphanumeric_words, kept, saved, table, utf8
 
 WINDOW = 10
 BLOCK = 8
-# Items are broadcast in passes of at most this many bytes of text, so the size
-# of a benchmark never decides how much memory a task takes.
-PASS_BYTES = 8 << 20
+# Items are broadcast in passes of at most this many bytes of text, so the size of a benchmark
+# never decides how much memory a task takes. The search tables take about 200 times as much.
+PASS_BYTES = 1 << 20
 # A short window shortens every step, so windows are searched by length class.
 LENGTH_CLASSES = (1, 8, 16, 32)
 
@@ -81,6 +81,14 @@ def searches(windows: dict[bytes, set[str]]) -> list[WindowSearch]:
     return [WindowSearch(c) for c in classes.values()]
 
 
+class PassageSearch:
+    """All searches of a benchmark, built once in each worker."""
+
+    def __init__(self, items: Broadcast, window: int):
+        self.windows = item_windows(items.value, window)
+        self.finders = searches(self.windows)
+
+
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Union of half-open ranges."""
     out: list[tuple[int, int]] = []
@@ -102,18 +110,17 @@ def passage_search(items: Broadcast, window: int):
     """A column function of a text and the passages that earlier items left in it."""
 
     @F.arrow_udf(FOUND_DDL)
-    def search(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        windows = item_windows(items.value, window)
-        finders = searches(windows)
+    def find_passages(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        search = kept(PassageSearch, items, window)
         for texts, before in batches:
             rows = []
             for text, old in zip(utf8(texts), before.to_pylist()):
                 words = alphanumeric_words(text)
                 line, hits, names = as_line(words), [], set()
-                for find in finders:
+                for find in search.finders:
                     for at, found in find(line):
                         hits.append((at, at + len(found) - 1))
-                        names |= windows[found]
+                        names |= search.windows[found]
                 spans = []
                 for start, end in merged(hits):
                     first = line.count(b" ", 0, start)
@@ -125,7 +132,7 @@ def passage_search(items: Broadcast, window: int):
                              "spans": [{"start": a, "end": b} for a, b in merged(spans)]})
             yield pa.array(rows, FOUND)
 
-    return search
+    return find_passages
 
 
 def passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",

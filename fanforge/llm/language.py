@@ -18,19 +18,15 @@ from pyspark.sql import functions as F
 from fanforge.llm.texts import kept, table
 
 UNKNOWN = "und"
-# What a dictionary is made of: at most this many documents of each language,
-# and this many characters of each, in pieces from all over the text, since its
-# start may be a common header. More sample text hardly adds accuracy.
-SAMPLE_DOCS = 64
-SAMPLE_CHARS = 1_000
-SAMPLE_PIECES = 5
+# What a dictionary is made of: the whole texts of at most this many documents of each language.
+SAMPLE_DOCS = 24
 LEVEL = 9
 PIECE_BYTES = 4_096
-# The share of its compressed size by which the best language must beat the next one. Texts in
-# a language that was learned are nearly all above it, random letters and other languages below.
+# The best language must save this share of the compressed size, less a few bytes that tell
+# nothing, against the next one. Texts in a language that was learned nearly all do, random letters
+# and other languages don't. So the shorter a text, the less it takes, and the shortest always pass.
 MARGIN = 0.05
-# Texts with fewer bytes of words hold too little to tell whether any language fits.
-SHORT_BYTES = 60
+FREE_BYTES = 40
 
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
@@ -45,23 +41,15 @@ def has_letter(text: str, line: bytes) -> bool:
     return bool(line) and (line.isascii() or any(map(str.isalpha, text)))
 
 
-def spread_sample(text: F.Column, key: F.Column, chars: int, pieces: int = SAMPLE_PIECES) -> F.Column:
-    """A text of at most ``chars`` characters, or one piece from each equal part of a longer one, placed by hash."""
-    part, size = F.floor(F.char_length(text) / pieces), chars // pieces
-    start = lambda i: i * part + F.pmod(F.xxhash64(key, i), F.greatest(part - size, F.lit(0)) + 1) + 1
-    spread = F.concat_ws(" ", *[F.substring(text, start(F.lit(i)).cast("int"), F.lit(size)) for i in range(pieces)])
-    return F.when(F.char_length(text) <= chars, text).otherwise(spread)
-
-
 def language_samples(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                     docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> list[tuple[str, str]]:
+                     docs: int = SAMPLE_DOCS) -> list[tuple[str, str]]:
     """(language, sample text), the most frequent language first.
 
     Learns from rows with a text and a language only. The documents are the
     first ones by a hash of their key, so the choice does not depend on order.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    place = F.struct(F.xxhash64(key).alias("hash"), spread_sample(F.col(text), F.col(key), chars).alias("text"))
+    place = F.struct(F.xxhash64(key).alias("hash"), F.col(text).alias("text"))
     counts = rows.groupBy(F.col(lang).alias("lang")).agg(F.count(F.lit(1)).alias("n"))
     chosen = (rows.select(F.col(lang).alias("lang"), place.alias("place"))
               .withColumn("rank", F.expr("row_number() over (partition by lang order by place.hash)"))
@@ -88,13 +76,13 @@ class Compressors:
 
 
 def language(text: F.Column, samples: list[tuple[str, str]], margin: float = MARGIN,
-             short: int = SHORT_BYTES) -> F.Column:
+             free: int = FREE_BYTES) -> F.Column:
     """lang_pred, score and accepted of a text.
 
     A null text, or one without a letter, is ``und`` with score 0 and rejected;
     so is every text if there are no samples. On equal sizes the language with
     more labelled documents wins. A text that no language fits clearly better
-    than the next is rejected, unless it is too short to judge. The score is the
+    than the next is rejected. The score is the
     winner's share when each byte saved doubles a language's weight.
     """
 
@@ -111,7 +99,7 @@ def language(text: F.Column, samples: list[tuple[str, str]], margin: float = MAR
                 sizes = compressors.sizes(line)
                 best = sizes[0][0]
                 found.append((sizes[0][2], 1 / sum(2.0 ** max(best - s, -60) for s, _, _ in sizes),
-                              len(sizes) == 1 or len(line) < short or sizes[1][0] - best >= margin * best))
+                              len(sizes) == 1 or sizes[1][0] - best >= margin * (best - free)))
             columns = zip(*found) if found else ([], [], [])
             yield pa.StructArray.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))],

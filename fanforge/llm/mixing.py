@@ -26,7 +26,6 @@ SHARD_LEVELS = 4
 SHARD_WORDS = 1 << 26
 BLOCKS_PER_SHARD = 32
 SLICES = 4_096
-FILL_ROUNDS = 4
 
 
 def word_count(text: Column) -> Column:
@@ -100,7 +99,7 @@ def fill(sized: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source",
           weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """``docs`` with ``mix``: size, source_size, target, taken and shards.
+    """``docs`` with ``mix`` (in place of a column of that name): size, source_size, target, taken and shards.
 
     ``shards`` has one entry for each time the mix takes the document, so it is
     empty for a document left out; ``taken`` is size times that number. Null
@@ -118,8 +117,10 @@ def mixed(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "sou
     wanted = targets.select("source", (F.col("target") - F.col("copies") * F.col("source_size")).alias("rest"),
                             F.lit(-1.0).alias("start"), F.lit(float("inf")).alias("longest"),
                             F.array().cast("array<struct<after: double, upto: double, longest: double>>").alias("ranges"))
-    for _ in range(FILL_ROUNDS):
-        wanted = saved(fill(sized, wanted), "mix-ranges")
+    left, before = None, -1.0
+    while left != before:  # each round takes at least one document where one still fits
+        wanted, before = saved(fill(sized, wanted), "mix-ranges"), left
+        left = wanted.agg(F.sum("rest")).first()[0]
 
     words = targets.agg(F.sum("source_size")).first()[0] or 0
     levels = max(SHARD_LEVELS, (words // shard_words).bit_length())
@@ -135,20 +136,20 @@ def mixed(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "sou
         # Blocks after the first range give few documents; those follow their block's number.
         units.where(~reached).select("source", "block", "copy", F.pmod("block", F.lit(1 << levels)).cast("int").alias("shard")))
     in_order = lambda items, field: F.transform(F.array_sort(F.collect_list(items)), lambda u: u[field])
-    shards = (dealt.groupBy("source", "block").agg(in_order(F.struct("copy", "shard"), "shard").alias("shards"))
-              .groupBy("source").agg(in_order(F.struct("block", "shards"), "shards").alias("shards")))
-    plan = saved(plan.alias("p").join(shards.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")))
-                 .select(F.struct("p.*", "s.shards").alias("_plan")), "mix-shards")
+    shards = saved(dealt.groupBy(F.col("source").alias("_of"), F.col("block").alias("_block"))
+                   .agg(in_order(F.struct("copy", "shard"), "shard").alias("_shards")), "mix-shards")
 
     more = F.exists("_plan.ranges", lambda r: (F.col("_place") > r["after"]) & (F.col("_place") <= r["upto"])
                     & (F.col("_size") <= r["longest"]))
     taken = F.col("_plan.copies") + more.cast("int")
-    mine = F.slice(F.get("_plan.shards", F.floor(F.col("_place") * F.col("_plan.blocks")).cast("int")), F.lit(1), taken)
     return (docs.withColumn("_size", size).withColumn("_place", place)
-            .join(plan, F.col(source).eqNullSafe(F.col("_plan.source")))
+            .join(plan.select(F.struct("*").alias("_plan")), F.col(source).eqNullSafe(F.col("_plan.source")))
+            .join(shards, F.col(source).eqNullSafe(F.col("_of"))
+                  & (F.floor(F.col("_place") * F.col("_plan.blocks")) == F.col("_block")), "left")
             .withColumn("mix", F.struct(F.col("_size").alias("size"), "_plan.source_size", "_plan.target",
-                                        (taken * F.col("_size")).alias("taken"), mine.alias("shards")))
-            .drop("_size", "_place", "_plan"))
+                                        (taken * F.col("_size")).alias("taken"),
+                                        F.coalesce(F.slice("_shards", F.lit(1), taken), F.array().cast("array<int>")).alias("shards")))
+            .select(*[c for c in docs.columns if c != "mix"], "mix"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable
 from typing import Any
 
@@ -34,10 +36,20 @@ def kept(make: Callable, *args) -> Any:
     key = (make, args)
     if key not in _kept:
         _kept.clear()
+        release_memory()
         _kept[key] = make(*args)
     return _kept[key]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a data folder, with Arrow batches bounded by bytes."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
