@@ -105,7 +105,7 @@ def customer_activity_rollup(activity: DataFrame, rates: DataFrame, as_of: dt.da
     return _rollup(usd, ["customer_id"], as_of, config)
 
 
-def _score_weights(config: ScoreConfig, window_micros: int):
+def score_weights(config: ScoreConfig, window_micros: int):
     """Integer coefficients so that cents = round_half_up(sum(coef * part) / L).
 
     Parts: capped freq count, capped engagement count, capped dollars in
@@ -131,7 +131,7 @@ def score_rollup(rollup: DataFrame, as_of, config: ScoreConfig = DEFAULT_SCORE,
     last_activity. Rows without activity follow ``config.inactive``.
     """
     window_micros = config.recency_days * MICROS_PER_DAY
-    weights, denom = _score_weights(config, window_micros)
+    weights, denom = score_weights(config, window_micros)
     money_units = config.monetary_cap * 10 ** 8
     has = present if present is not None else F.col("last_activity").isNotNull()
     zero = config.inactive == "zero"

@@ -11,13 +11,14 @@ from fanforge.config import utc
 from fanforge.operators import customers as C
 from fanforge.operators import history as H
 from fanforge.operators import orders as O
+from fanforge.operators import timeline
 from fanforge.session import checkpoint_root
 from fanforge.sources import pages as PG
 from fanforge.sources import tables
 from fanforge.sources import xml as X
 from fanforge.sources.rates import currency_rates
 
-NOW = utc(2026, 2, 1)
+FIRST, NOW = utc(2025, 1, 1), utc(2026, 2, 1)
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +58,8 @@ def fan_score_changes_by_load(spark: SparkSession, data_dir: str, now: dt.dateti
         ("customers", tables.customer_pages(spark, data_dir, spread_scan=False)), ("feed", raw), ("xml", docs))]
     return H.fan_score_changes_by_load(customers, held, loads[0].unionByName(loads[1]).unionByName(loads[2]),
                                        currency_rates(spark), now)
+
+
+def fan_periods(spark: SparkSession, data_dir: str, first: dt.datetime = FIRST, last: dt.datetime = NOW) -> DataFrame:
+    return timeline.fan_periods(tables.customers(spark, data_dir), tables.activity(spark, data_dir), currency_rates(spark),
+                                first, last)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fanforge.config import utc
 from fanforge.operators import activity as A
 from fanforge.operators import reads as R
+from fanforge.operators import search as S
 from fanforge.sources import tables
 from fanforge.sources.rates import currency_rates
 from fanforge.plans.scoring import _RATES_SQL
@@ -30,6 +31,12 @@ def search_customers(spark: SparkSession, data_dir: str, country: str = SEARCH_C
     return R.search_customers(tables.customers(spark, data_dir), country, q)
 
 
+def bulk_customer_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all customers for every last name that occurs."""
+    customers = tables.customers(spark, data_dir)
+    return S.bulk_customer_search(customers, customers.where("last_name != ''").select(F.col("last_name").alias("q")))
+
+
 def page_customers(spark: SparkSession, data_dir: str, country: str = PAGE_COUNTRY, page: int = PAGE,
                    page_size: int = PAGE_SIZE) -> DataFrame:
     return R.page_customers(tables.customers(spark, data_dir), country, None, page, page_size)
@@ -113,6 +120,11 @@ SEARCH_CUSTOMERS_SQL = f"""SELECT {_PROFILE} FROM customer_snapshot
 WHERE country ILIKE '%united%'
   AND (first_name ILIKE '%ka%' OR last_name ILIKE '%ka%' OR email ILIKE '%ka%')"""
 
+BULK_CUSTOMER_SEARCH_SQL = """SELECT q, count(*) AS customers, min(customer_id) AS first_customer_id
+FROM (SELECT DISTINCT last_name AS q FROM customer_snapshot WHERE last_name <> ''), customer_snapshot
+WHERE first_name ILIKE '%' || q || '%' OR last_name ILIKE '%' || q || '%' OR email ILIKE '%' || q || '%'
+GROUP BY q"""
+
 PAGE_CUSTOMERS_SQL = f"""SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY customer_id) AS INTEGER) AS position, {_PROFILE}
   FROM customer_snapshot WHERE country ILIKE '%United States%')
