@@ -191,9 +191,9 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", top: i
     kept = scored.join(within, ["lang", "phrase"], "left").where(
         F.expr(f"longer is null or 100 * longer < {CONTAINED_PERCENT} * a"))
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
+    ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     total = counts.where("size = 0").select("lang", "n")
-    return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return ranked.join(total, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
