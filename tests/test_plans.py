@@ -38,10 +38,17 @@ def test_per_customer_top_k_is_limited_before_the_shuffle(spark, sf001):
 
 @pytest.mark.parametrize("fn", [
     scoring.customer_fan_scores, scoring.fanbase_by_country, reads.customer_profiles, loads.classify_orders,
-    loads.order_rejects, loads.load_order_feed, loads.load_customer_pages, loads.extract_xml_orders,
+    loads.order_rejects, loads.load_order_feed, loads.load_customer_pages,
     loads.customer_quality_report, models.customer_identity_clusters,
 ], ids=lambda f: f.__name__)
 def test_no_python_in_the_plan(spark, sf001, fn):
     plan = _formatted(fn(spark, sf001))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
+
+
+@pytest.mark.parametrize("fn", [loads.extract_xml_orders, loads.xml_document_report], ids=lambda f: f.__name__)
+def test_documents_are_parsed_once(spark, sf001, fn):
+    """Only an event parser reads XML documents to their end, so it runs in Python: once, in Arrow batches."""
+    plan = _formatted(fn(spark, sf001)).split("\n\n")[0]
+    assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
