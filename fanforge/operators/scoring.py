@@ -211,14 +211,27 @@ def fanbase_by_country(scores: DataFrame, config: ScoreConfig = DEFAULT_SCORE, o
                    F.sum(F.when(F.col("_c") >= threshold_cents, F.col("_c"))).alias("_sum"),
                    F.percentile(F.when(F.col("_c") >= threshold_cents, F.col("_c")), F.lit(0.5)).alias("_med"),
                ))
-    out = grouped.select(
+    out = _fanbase_figures(grouped)
+    return order_fanbase(out) if ordered else out
+
+
+def _fanbase_figures(grouped: DataFrame) -> DataFrame:
+    """Mean and median from the fans' cent sum and median cent."""
+    return grouped.select(
         "country", "fans_count",
         F.when(F.col("fans_count") > 0,
                units_to_decimal(F.expr("cast((2 * _sum + fans_count) div (2 * fans_count) as bigint)"), 2, 5))
          .alias("avg_fan_score"),
         units_to_decimal(F.floor(F.col("_med") + F.lit(0.5)).cast("long"), 2, 5).alias("median_fan_score"),
     )
-    return order_fanbase(out) if ordered else out
+
+
+def fanbase_of_histogram(histogram: DataFrame, config: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """:func:`fanbase_by_country` from the number of ``customers`` per ``country`` and score in ``cents``."""
+    n, fan_score_cents = F.col("customers"), F.when(F.col("cents") >= int(config.fan_threshold * 100), F.col("cents"))
+    return _fanbase_figures(histogram.groupBy("country").agg(
+        F.coalesce(F.sum(F.when(fan_score_cents.isNotNull(), n)), F.lit(0)).alias("fans_count"),
+        F.sum(fan_score_cents * n).alias("_sum"), F.percentile(fan_score_cents, F.lit(0.5), n).alias("_med")))
 
 
 def fanbase_order() -> list[Column]:
@@ -352,6 +365,45 @@ def fanbase_monthly_trend(customers: DataFrame, activity: DataFrame, rates: Data
          .alias("avg_fan_score"))
 
 
+def fanbase_restatements(customers: DataFrame, activity: DataFrame, rates: DataFrame,
+                         as_ofs: list[dt.datetime], config: ScoreConfig = DEFAULT_SCORE) -> DataFrame:
+    """Fans per non-null country at each as_of date, as published then and with activity loaded later.
+
+    One scan and one aggregate serve both scorings: each customer's activity up to a date
+    is summed apart by whether it was loaded by then. Customers without any are
+    never expanded to dates; they are what remains of their country.
+    """
+    dates = F.array(*[_ts(d) for d in as_ofs])
+    usd = activity_in_usd(
+        activity.select("customer_id", "order_ts", "activity_type", "total_amount", "currency", "created_at")
+        .where(F.col("customer_id").isNotNull() & (F.col("order_ts") <= _ts(max(as_ofs)))), rates)
+    dated = usd.select("*", F.explode(F.filter(dates, lambda d: F.col("order_ts") <= d)).alias("as_of"))
+    parts = _rollup(dated.withColumn("in_time", F.col("created_at") <= F.col("as_of")), ["as_of", "customer_id", "in_time"],
+                    F.col("as_of"), config)
+    measures = {"last_activity": F.max, "freq_90d": F.sum, "engage_90d": F.sum, "monetary_usd_180": F.sum}
+
+    def merged(name: str, rows: Column) -> Column:
+        return F.struct(*[merge(F.when(rows, F.col(c))).cast(parts.schema[c].dataType).alias(c)
+                          for c, merge in measures.items()]).alias(name)
+
+    fans = parts.groupBy("as_of", "customer_id").agg(merged("published", F.col("in_time")), merged("restated", F.lit(True)))
+    fan_from = int(config.fan_threshold * 100)
+    for name in ("published", "restated"):
+        held = [c for c in fans.columns if c != name]
+        fans = (score_rollup(fans.select(*held, f"{name}.*"), F.col("as_of"), config)
+                .select(*held, (fan_cents(F.col("fan_score")) >= fan_from).alias(name)))
+    placed = customers.where(F.col("country").isNotNull()).select("customer_id", "country")
+    published, restated = F.col("published"), F.col("restated")
+    active = placed.join(fans, "customer_id").groupBy("as_of", "country").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if(published).alias("published"), F.count_if(restated).alias("restated"),
+        F.count_if(restated & ~published).alias("gained"), F.count_if(published & ~restated).alias("lost"))
+    every = placed.groupBy("country").agg(F.count(F.lit(1)).alias("all")).select("*", F.explode(dates).alias("as_of"))
+    inactive_fans = (F.col("all") - F.coalesce("active", F.lit(0))) * int(inactive_cents(config) >= fan_from)
+    return every.join(active, ["as_of", "country"], "left").select(
+        "as_of", "country", *[(inactive_fans + F.coalesce(c, F.lit(0))).alias(f"fans_{c}") for c in ("published", "restated")],
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("gained", "lost")])
+
+
 def inactive_customers(customers: DataFrame, activity: DataFrame) -> DataFrame:
     """Stored customers whose id matches no activity row (anti join).
 

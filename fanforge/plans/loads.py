@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fanforge.config import utc
 from fanforge.functions import parsing as P
 from fanforge.functions import text as T
+from fanforge.operators import audit
 from fanforge.operators import customers as C
 from fanforge.operators import orders as O
 from fanforge.operators import phones
@@ -213,6 +214,14 @@ def duplicate_emails(spark: SparkSession, data_dir: str, now: dt.datetime = NOW)
     return C.duplicate_emails(tables.customers(spark, data_dir), _records(spark, data_dir), now)
 
 
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.audit_stored_tables(tables.customers(spark, data_dir), tables.activity(spark, data_dir))
+
+
+def customer_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.customer_field_drift(explode_customer_pages(spark, data_dir))
+
+
 def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.repeated_pages(tables.customer_pages(spark, data_dir))
 
@@ -251,6 +260,22 @@ SELECT oid AS order_id, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT
        oid IN (SELECT order_id FROM order_activity) AS stored
 FROM r WHERE oid IS NOT NULL AND oid <> '' GROUP BY oid HAVING count(*) >= 2"""
 
+AUDIT_STORED_TABLES_SQL = """WITH rules(rule, key, applies, breaks) AS (
+  SELECT 'duplicate_email', customer_id, email IS NOT NULL, count(*) OVER (PARTITION BY lower(email)) > 1 FROM customer_snapshot
+  UNION ALL SELECT 'missing_order_id', order_id, true, order_id = '' FROM order_activity
+  UNION ALL SELECT 'invalid_activity_type', order_id, true,
+                   activity_type NOT IN ('purchase', 'wishlist', 'review', 'like') FROM order_activity
+  UNION ALL SELECT 'order_ts_in_future', order_id, true, order_ts > created_at FROM order_activity
+  UNION ALL SELECT 'purchase_invalid_amount_items', order_id, activity_type = 'purchase', items < 1 OR total_amount < 0
+            FROM order_activity
+  UNION ALL SELECT 'non_purchase_has_amount_items', order_id, activity_type <> 'purchase', items <> 0 OR total_amount <> 0
+            FROM order_activity
+  UNION ALL SELECT 'unknown_customer', order_id, customer_id IS NOT NULL,
+                   customer_id NOT IN (SELECT customer_id FROM customer_snapshot) FROM order_activity)
+SELECT rule, count(*) FILTER (WHERE applies) AS checked, count(*) FILTER (WHERE applies AND breaks) AS violations,
+       min(key) FILTER (WHERE applies AND breaks) AS example
+FROM rules GROUP BY rule"""
+
 REPEATED_PAGES_SQL = """SELECT source, batch_id, page_offset, CAST(count(*) AS BIGINT) AS copies,
        CAST(count(DISTINCT payload) AS BIGINT) AS distinct_payloads,
        min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at

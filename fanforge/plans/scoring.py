@@ -82,6 +82,11 @@ def fanbase_monthly_trend(spark: SparkSession, data_dir: str, first: dt.datetime
     return S.fanbase_monthly_trend(*_inputs(spark, data_dir), S.month_starts(first, last))
 
 
+def fanbase_restatements(spark: SparkSession, data_dir: str, first: dt.datetime = TREND_FIRST,
+                         last: dt.datetime = AS_OF) -> DataFrame:
+    return S.fanbase_restatements(*_inputs(spark, data_dir), S.month_starts(first, last))
+
+
 def fan_score_components_by_country(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     return S.fan_score_components_by_country(customer_fan_scores(spark, data_dir, as_of))
 
@@ -253,6 +258,20 @@ FROM ({_fan_scores_sql(as_of, zero=False)}) s WHERE country IS NOT NULL GROUP BY
 
 FANBASE_MONTHLY_TREND_SQL = "\nUNION ALL\n".join(_trend_at_sql(d) for d in S.month_starts(TREND_FIRST, AS_OF))
 
+
+def _restated_at_sql(as_of: dt.datetime) -> str:
+    restated = _fan_scores_sql(as_of, zero=False)
+    in_time = f"(SELECT * FROM order_activity WHERE epoch_us(created_at) <= {_us(as_of)}) o"
+    return f"""SELECT TIMESTAMPTZ '{as_of:%Y-%m-%d %H:%M:%S}+00' AS as_of, r.country,
+       count(*) FILTER (WHERE p.fan_score >= 60) AS fans_published, count(*) FILTER (WHERE r.fan_score >= 60) AS fans_restated,
+       count(*) FILTER (WHERE r.fan_score >= 60 AND p.fan_score < 60) AS gained,
+       count(*) FILTER (WHERE p.fan_score >= 60 AND r.fan_score < 60) AS lost
+FROM ({restated}) r JOIN ({restated.replace("order_activity o", in_time)}) p USING (customer_id)
+WHERE r.country IS NOT NULL GROUP BY r.country"""
+
+
+FANBASE_RESTATEMENTS_SQL = "\nUNION ALL\n".join(_restated_at_sql(d) for d in S.month_starts(TREND_FIRST, AS_OF))
+
 FAN_SCORE_COMPONENTS_BY_COUNTRY_SQL = f"""SELECT country, CAST(count(*) AS BIGINT) AS customers,
        CAST(count(*) FILTER (WHERE fan_score >= 60) AS BIGINT) AS fans_count,
        CAST(CAST((2 * sum(CAST(recency_score * 1000000 AS BIGINT)) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(12,6)) AS mean_recency_score,

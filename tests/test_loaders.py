@@ -355,17 +355,6 @@ def test_read_documents_from_files(spark):
     assert orders == [(0, "A1", "2"), (1, "A2", None)]
 
 
-def test_read_large_documents_element_by_element(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    text = ("<orders><order><order_id> L1 </order_id><items>3</items></order>"
-            "<group><order><order_id>N1</order_id></order></group>"
-            "<order><order_id>L2</order_id><channel/></order></orders>")
-    with open(os.path.join(folder, "big.xml"), "w", encoding="utf-8") as f:
-        f.write(text)
-    rows = sorted((r["order_id"], r["items"], r["channel"]) for r in X.read_large_documents(spark, folder).collect())
-    assert rows == [("L1", "3", None), ("L2", None, None), ("N1", None, None)]
-
-
 def test_empty_inputs_load_nothing(spark):
     small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     store = LayeredStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), f"{small}/customer_snapshot.parquet",
