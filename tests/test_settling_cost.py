@@ -25,6 +25,14 @@ def _reads(df):
     return df._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 6")
 
 
+def test_rejects_read_records_once(spark):
+    classified, stored = _made(spark)
+    rejects = O.order_rejects(classified, stored, NOW)
+    assert _reads(rejects) == 1
+    # Records 3 and 5 come after a valid one of their order.
+    assert [r.pos for r in rejects.collect()] == [1]
+
+
 def test_every_record_settles_once(spark):
     classified, stored = _made(spark)
     settled = O.settle_orders(classified, stored)
