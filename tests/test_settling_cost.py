@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fanforge.operators import orders as O
+from fanforge.plans import loads
 
 NOW = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -39,3 +40,14 @@ def test_every_record_settles_once(spark):
     assert _reads(settled) == 1
     assert {r.pos: r.outcome for r in settled.collect()} == {
         0: "inserted", 1: "rejected", 2: "inserted", 3: None, 4: "inserted", 5: None}
+
+
+def test_reject_summary_classifies_once(spark, tmp_path):
+    classified, stored = _made(spark)
+    feed = classified.select("batch_id", "file_name", "pos", F.lit(NOW).alias("received_at"), *O.ORDER_FIELDS)
+    for name, table in (("order_records", feed), ("order_activity", stored),
+                        ("customer_snapshot", spark.createDataFrame([("user-1",)], "customer_id string"))):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    summary = loads.reject_summary(spark, str(tmp_path))
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("AS _cid") == 1
+    assert [tuple(r) for r in summary.collect()] == [("b", "unknown_customer", 1, 1 / 6, "o-1")]
