@@ -44,11 +44,11 @@ def pages_until_empty(pages: DataFrame, unique: bool = False) -> DataFrame:
     """Pages of each pull up to and including its first empty page.
 
     A page is empty when its body has no users list or an empty one. The
-    cut-off offset is one aggregate per (source, batch_id); the join back to
-    the pages is against that small table, which adaptive execution
-    broadcasts. ``unique=True`` says the pages are already one row per
-    (source, batch_id, page_offset), as landed pages are, and skips the copy
-    removal.
+    cut-off offset is one aggregate per (source, batch_id), one row for each pull,
+    and is broadcast to the pages: a shuffle by these keys would bring all pages
+    of a pull, and the parsing of their users, into one task. ``unique=True``
+    says the pages are already one row per (source, batch_id, page_offset), as
+    landed pages are, and skips the copy removal.
     """
     counted = (pages if unique else distinct_pages(pages)).select(
         *PAGE_KEY, "page_id", "payload",
@@ -56,7 +56,7 @@ def pages_until_empty(pages: DataFrame, unique: bool = False) -> DataFrame:
         F.col("ingested_at"))
     cut = counted.groupBy("source", "batch_id").agg(
         F.min(F.when(F.col("user_count") == 0, F.col("page_offset"))).alias("_end"))
-    return (counted.join(cut, ["source", "batch_id"])
+    return (counted.join(F.broadcast(cut), ["source", "batch_id"])
             .where(F.col("_end").isNull() | (F.col("page_offset") <= F.col("_end")))
             .drop("_end"))
 
@@ -78,8 +78,9 @@ def flatten_customers(users: DataFrame) -> DataFrame:
     fields come from the nested address and are null when it is absent. No
     value is cleaned here.
     """
-    u = F.from_json(F.col("user_json"), USER_SCHEMA)
-    return users.select(
+    # In a step of its own the text is parsed once, not once for each field.
+    u = F.col("_user")
+    return users.select(*USER_KEY, F.from_json("user_json", USER_SCHEMA).alias("_user")).select(
         *USER_KEY,
         F.when(u["id"].isNotNull(), F.concat(F.lit("user-"), u["id"])).alias("customer_id"),
         u["firstName"].alias("first_name"),

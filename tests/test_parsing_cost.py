@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fanforge.functions import parsing as P
+from fanforge.sources import pages as PG
 from fanforge.sources import tables
 
 TEXTS = ["2024-01-05T10:20:30Z", "2024-01-05 10:20:30.123456-0330", "2024-01-05T10:20:30+19:59", "2024-01-05T24:00:00Z",
@@ -37,3 +38,28 @@ def test_large_texts_come_in_small_batches(spark, tmp_path):
 
     docs = tables.read_table(spark, str(tmp_path), "order_xml")
     assert max(r.size for r in docs.mapInArrow(sizes, "size long").collect()) < 8 << 20
+
+
+def _one_pull(spark):
+    """Made-up pages of one pull, in eight partitions; the last is empty."""
+    users = F.when(F.col("id") < 39, F.lit('{"users": [{"id": 1, "firstName": "Ann"}]}')).otherwise('{"users": []}')
+    return spark.range(0, 40, 1, 8).select(
+        F.when(F.col("id") >= 0, "s").alias("source"), F.when(F.col("id") >= 0, "b").alias("batch_id"), (F.col("id") * 10).alias("page_offset"),
+        F.col("id").alias("page_id"), F.current_timestamp().alias("ingested_at"), users.alias("payload"))
+
+
+def test_pages_of_one_pull_stay_spread(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for tables too large to broadcast
+    try:
+        kept = PG.pages_until_empty(_one_pull(spark), unique=True).select("page_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(kept) == 40
+    assert len({r.task for r in kept}) == 8
+
+
+def test_a_user_is_parsed_once(spark):
+    flat = PG.flatten_customers(_one_pull(spark).select(*PG.PAGE_KEY, F.lit(0).alias("pos"), F.col("payload").alias("user_json")))
+    assert flat._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
