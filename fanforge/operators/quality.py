@@ -8,12 +8,13 @@ copies must be compared, a SHA-256 digest of the text stands in for it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanforge.functions import parsing as P
 from fanforge.functions import text as T
 from fanforge.functions.text import strip
+from fanforge.operators.orders import INSERTED, REJECTED
 from fanforge.sources.pages import PAGE_KEY
 from fanforge.sources.tables import ORDER_FIELDS
 
@@ -32,30 +33,31 @@ def orphan_orders(records: DataFrame, customers: DataFrame) -> DataFrame:
     return per_id.join(known, "customer_external_id", "left_anti")
 
 
-def load_reconciliation(records: DataFrame, inserted: DataFrame, rejects: DataFrame) -> DataFrame:
+def load_reconciliation(settled: DataFrame) -> DataFrame:
     """Per batch: extracted = inserted + duplicates + rejected.
 
-    ``inserted`` and ``rejects`` carry the ``batch_id`` of the record they
-    came from. Three small aggregates are joined on the batch id.
+    ``settled`` holds each record of the feed once, with its outcome in the load.
     """
-    ext = records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("extracted"))
-    ins = inserted.groupBy("batch_id").agg(F.count(F.lit(1)).alias("inserted"))
-    rej = rejects.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
-    j = ext.join(ins, "batch_id", "left").join(rej, "batch_id", "left")
-    i, r = F.coalesce(F.col("inserted"), F.lit(0)), F.coalesce(F.col("rejected"), F.lit(0))
-    return j.select("batch_id", "extracted", i.alias("inserted"),
-                    (F.col("extracted") - i - r).alias("duplicates"), r.alias("rejected"))
+    outcome = F.col("outcome")
+    return settled.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("extracted"), F.count_if(outcome == INSERTED).alias("inserted"),
+        F.count_if(outcome.isNull()).alias("duplicates"), F.count_if(outcome == REJECTED).alias("rejected"))
 
 
-def reject_summary(records: DataFrame, rejects: DataFrame) -> DataFrame:
+def reject_summary(settled: DataFrame) -> DataFrame:
     """Rejects per (batch_id, reason), their share of the batch's records and
-    the smallest order id among them."""
-    ext = records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_extracted"))
-    agg = rejects.groupBy("batch_id", "reason").agg(
-        F.count(F.lit(1)).alias("rejects"), F.min("natural_key").alias("sample_order_id"))
-    return agg.join(ext, "batch_id").select(
-        "batch_id", "reason", "rejects",
-        (F.col("rejects").cast("double") / F.col("_extracted")).alias("share"), "sample_order_id")
+    the smallest order id among them.
+
+    ``settled`` holds each record of the feed once, with its outcome in the load.
+    Records that aren't rejected are counted under no reason, so that one aggregate
+    gives the size of each batch too.
+    """
+    rejected = F.col("outcome") == REJECTED
+    counts = settled.groupBy("batch_id", F.when(rejected, F.col("reason")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("rejects"), F.min(F.when(rejected, F.col("order_id"))).alias("sample_order_id"))
+    extracted = F.sum("rejects").over(Window.partitionBy("batch_id"))
+    return counts.select("batch_id", "reason", "rejects", (F.col("rejects").cast("double") / extracted).alias("share"),
+                         "sample_order_id").where(F.col("reason").isNotNull())
 
 
 def order_id_conflicts(records: DataFrame, stored: DataFrame) -> DataFrame:

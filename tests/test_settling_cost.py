@@ -51,3 +51,25 @@ def test_reject_summary_classifies_once(spark, tmp_path):
     summary = loads.reject_summary(spark, str(tmp_path))
     assert summary._jdf.queryExecution().optimizedPlan().toString().count("AS _cid") == 1
     assert [tuple(r) for r in summary.collect()] == [("b", "unknown_customer", 1, 1 / 6, "o-1")]
+
+
+def _tables(spark, folder):
+    """The made-up records as the tables of one data folder, the first record twice."""
+    classified, stored = _made(spark)
+    feed = classified.select("batch_id", "file_name", F.col("pos").cast("int").alias("pos"), F.lit(NOW).alias("received_at"),
+                             *O.ORDER_FIELDS)
+    for name, table in (("order_records", feed.unionByName(feed.where("pos = 0"))), ("order_activity", stored),
+                        ("customer_snapshot", spark.createDataFrame([("user-1",)], "customer_id string"))):
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_load_reports_read_the_feed_once(spark, tmp_path):
+    folder = _tables(spark, tmp_path)
+    found = {}
+    for report in (loads.reject_summary, loads.load_reconciliation):
+        df = report(spark, folder)
+        assert df._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count("file_name#") == 1
+        found[report.__name__] = [tuple(r) for r in df.collect()]
+    assert found == {"reject_summary": [("b", "unknown_customer", 1, 1 / 6, "o-1")],
+                     "load_reconciliation": [("b", 6, 3, 2, 1)]}
