@@ -73,3 +73,12 @@ def test_load_reports_read_the_feed_once(spark, tmp_path):
         found[report.__name__] = [tuple(r) for r in df.collect()]
     assert found == {"reject_summary": [("b", "unknown_customer", 1, 1 / 6, "o-1")],
                      "load_reconciliation": [("b", 6, 3, 2, 1)]}
+
+
+def test_valid_records_are_shuffled_without_their_texts(spark):
+    classified, stored = _made(spark)
+    rejects = O.order_rejects(classified, stored, NOW)
+    plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+    windowed = plan[plan.index("Window ["):].splitlines()[1]
+    assert "payload#" in windowed and "currency#" not in windowed
+    assert '"currency":"USD"' in rejects.first().payload
